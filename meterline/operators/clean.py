@@ -51,3 +51,59 @@ def rejected_trips(df: DataFrame) -> DataFrame:
     """Rows the cleaning rules drop, with the names of the rules each one fails."""
     return df.transform(filter_rejected).withColumn("reasons", q.failed_rule_names())
 
+
+# DuckDB statement over a view ``taxi_trips`` that states what ``clean_trips``
+# returns.  ``round`` is applied to the double's shortest decimal text (Spark's
+# rounding), Sunday is weekday 1, and durations use whole epoch seconds.
+VALID_TRIP_SQL = """
+tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+AND tpep_pickup_datetime < tpep_dropoff_datetime
+AND (trip_distance IS NULL OR trip_distance > 0)
+AND (total_amount IS NULL OR total_amount > 0)
+AND (fare_amount IS NULL OR fare_amount >= 0)
+AND (extra IS NULL OR extra >= 0)
+AND (mta_tax IS NULL OR mta_tax >= 0)
+AND (improvement_surcharge IS NULL OR improvement_surcharge >= 0)
+AND (tip_amount IS NULL OR tip_amount >= 0)
+AND (tolls_amount IS NULL OR tolls_amount >= 0)
+AND (passenger_count IS NULL OR (passenger_count >= 1 AND passenger_count <= 6))
+"""
+
+
+def clean_trips_sql(source: str = "taxi_trips") -> str:
+    """DuckDB SQL for the clean form of the rows of ``source`` (a table or subquery)."""
+    r2 = "CAST(round(CAST(CAST({} AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE)"
+    dur = r2.format("(floor(epoch(tpep_dropoff_datetime)) - floor(epoch(tpep_pickup_datetime))) / 60.0")
+    return f"""
+SELECT *,
+  CASE WHEN trip_duration > 0 THEN {r2.format('trip_distance / (trip_duration / 60.0)')} END AS avg_speed,
+  CASE WHEN fare_amount > 0 THEN {r2.format('tip_amount / fare_amount * 100.0')} END AS tip_percentage,
+  CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour_of_day,
+  CAST(dayofweek(tpep_pickup_datetime) + 1 AS INTEGER) AS day_of_week,
+  (hour(tpep_pickup_datetime) BETWEEN 7 AND 10 OR hour(tpep_pickup_datetime) BETWEEN 17 AND 20) AS is_rush_hour,
+  CASE WHEN trip_distance IS NULL THEN NULL WHEN trip_distance < 2 THEN 'Short'
+       WHEN trip_distance < 10 THEN 'Medium' WHEN trip_distance < 20 THEN 'Long'
+       ELSE 'Very Long' END AS trip_category
+FROM (SELECT *, {dur} AS trip_duration FROM {source} WHERE {VALID_TRIP_SQL}) AS v
+"""
+
+
+CLEAN_TRIPS_SQL = clean_trips_sql()
+
+REJECTED_TRIPS_SQL = """
+SELECT * EXCLUDE (r), list_filter(r, lambda x: x IS NOT NULL) AS reasons FROM (
+SELECT *, [
+  CASE WHEN tpep_pickup_datetime IS NULL THEN 'pickup_null' END,
+  CASE WHEN tpep_dropoff_datetime IS NULL THEN 'dropoff_null' END,
+  CASE WHEN tpep_pickup_datetime >= tpep_dropoff_datetime THEN 'pickup_not_before_dropoff' END,
+  CASE WHEN trip_distance <= 0 THEN 'trip_distance' END,
+  CASE WHEN fare_amount < 0 THEN 'fare_amount' END,
+  CASE WHEN passenger_count <= 0 OR passenger_count > 6 THEN 'passenger_count' END,
+  CASE WHEN extra < 0 THEN 'extra' END,
+  CASE WHEN mta_tax < 0 THEN 'mta_tax' END,
+  CASE WHEN improvement_surcharge < 0 THEN 'improvement_surcharge' END,
+  CASE WHEN tip_amount < 0 THEN 'tip_amount' END,
+  CASE WHEN tolls_amount < 0 THEN 'tolls_amount' END,
+  CASE WHEN total_amount <= 0 THEN 'total_amount' END] AS r
+FROM taxi_trips WHERE NOT (""" + VALID_TRIP_SQL + """)) AS t
+"""

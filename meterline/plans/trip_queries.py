@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.operators import clean
+from meterline.operators import clean, reports
 from meterline.sources.tables import read_table
 
 RAW_TRIPS = "taxi_trips"
@@ -30,3 +30,47 @@ def clean_trip_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def rejected_trip_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw trips the cleaning rules drop, with the failed rule names."""
     return clean.rejected_trips(raw_trips(spark, base_dir))
+
+
+def hourly_trip_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.hourly_trip_profile(clean_trip_rows(spark, base_dir))
+
+
+def rush_hour_share_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.rush_hour_share_by_category(clean_trip_rows(spark, base_dir))
+
+
+def category_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.category_distribution(clean_trip_rows(spark, base_dir))
+
+
+def clean_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.clean_daily_counts(clean_trip_rows(spark, base_dir))
+
+
+def duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.duration_quantiles(clean_trip_rows(spark, base_dir))
+
+
+def distinct_trips_per_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.distinct_trips_per_file(raw_trips(spark, base_dir))
+
+
+def quality_report_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.quality_report_by_file(raw_trips(spark, base_dir))
+
+
+def rejection_counts_by_rule(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.rejection_counts_by_rule(raw_trips(spark, base_dir))
+
+
+def duplicate_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.duplicate_records(raw_trips(spark, base_dir))
+
+
+def dedup_raw_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.dedup_trips(raw_trips(spark, base_dir))
+
+
+def raw_clean_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.raw_clean_reconciliation(raw_trips(spark, base_dir))
