@@ -41,3 +41,26 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared folder for lineage cuts and job output (``spark.checkpoint.dir``).
+
+    Read from the session; in local mode only, a fresh temporary folder is
+    taken when the setting is unset.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        import tempfile
+        path = tempfile.mkdtemp(prefix="meterline-")
+        sc.setCheckpointDir(path)
+    return path
+
+
+def run_folder(spark: SparkSession, label: str) -> str:
+    """A new, unique folder under the shared folder for one job run's tables."""
+    import uuid
+    return os.path.join(shared_folder(spark), "runs", f"{label}-{uuid.uuid4().hex[:12]}")
