@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions import quality as q
+from meterline.operators.clean import VALID_TRIP_SQL
 from meterline.operators.loads import after_mark
-from meterline.operators.marks import StartMark, ts_literal
+from meterline.operators.marks import (HAS_START_MARK_SQL, START_MARK_SQL, START_MARK_TIME_SQL,
+                                        StartMark, ts_literal)
 
 
 def incremental_scan(raw: DataFrame, start: StartMark, column: str = q.PICKUP) -> DataFrame:
@@ -111,3 +113,43 @@ def run_history(marks: DataFrame) -> DataFrame:
         (F.unix_timestamp("value") - F.unix_timestamp(prev_value)).alias("mark_advance_sec"),
         "recorded_at",
         (F.unix_timestamp("recorded_at") - F.unix_timestamp(prev_at)).alias("since_previous_sec"))
+
+
+# DuckDB statements over the views taxi_trips and load_marks stating what each
+# view above returns for the stored trip mark.
+INCREMENT_PREDICATE_SQL = (f"(NOT {HAS_START_MARK_SQL} OR {START_MARK_SQL} IS NULL "
+                           f"OR tpep_pickup_datetime > {START_MARK_SQL})")
+
+INCREMENTAL_SCAN_SQL = f"SELECT * FROM taxi_trips WHERE {INCREMENT_PREDICATE_SQL}"
+
+EMPTY_BATCH_GUARD_SQL = f"SELECT NOT EXISTS ({INCREMENTAL_SCAN_SQL}) AS is_empty"
+
+WATERMARK_ADVANCE_SQL = f"""
+SELECT {START_MARK_SQL} AS start_mark, count(*) AS rows_read,
+       count(*) FILTER (WHERE {VALID_TRIP_SQL}) AS rows_written,
+       CASE WHEN count(*) = 0 THEN {START_MARK_SQL} ELSE max(tpep_pickup_datetime) END AS new_mark,
+       count(*) = 0 AS skipped
+FROM ({INCREMENTAL_SCAN_SQL}) AS inc
+"""
+
+LATE_ROWS_SKIPPED_SQL = f"""
+SELECT * FROM taxi_trips
+WHERE loaded_at > {START_MARK_TIME_SQL} AND tpep_pickup_datetime IS NOT NULL
+  AND tpep_pickup_datetime <= {START_MARK_SQL} AND {VALID_TRIP_SQL}
+"""
+
+FUTURE_PICKUPS_SQL = f"""
+SELECT *, ({VALID_TRIP_SQL}) AS is_valid FROM taxi_trips
+WHERE tpep_pickup_datetime > (SELECT max(loaded_at) FROM taxi_trips)
+"""
+
+LATE_ARRIVALS_BY_FILE_SQL = """
+WITH per AS (SELECT loaded_at, max(tpep_pickup_datetime) AS m FROM taxi_trips GROUP BY loaded_at),
+prior AS (SELECT loaded_at, max(m) OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+          AS prior_max FROM per)
+SELECT source_file, count(*) AS rows,
+       count(*) FILTER (WHERE tpep_pickup_datetime IS NOT NULL AND prior_max IS NOT NULL
+                        AND tpep_pickup_datetime <= prior_max) AS late_rows,
+       count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) AS null_pickups
+FROM taxi_trips JOIN prior USING (loaded_at) GROUP BY source_file
+"""

@@ -115,3 +115,18 @@ class MarkStore:
         now = dt.datetime.now().replace(microsecond=0)
         row = [(spec.name, spec.entity, spec.expression, value, load_id, committed, now)]
         self.spark.createDataFrame(row, MARK_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+
+
+# DuckDB expressions over a view ``load_marks`` for the trip mark a load starts
+# from: the value of the committed row with the highest load_id, and whether
+# such a row exists.
+START_MARK_SQL = (f"(SELECT value FROM load_marks WHERE name = '{TRIP_MARK}' AND committed "
+                  "ORDER BY load_id DESC LIMIT 1)")
+START_MARK_TIME_SQL = (f"(SELECT recorded_at FROM load_marks WHERE name = '{TRIP_MARK}' AND committed "
+                       "ORDER BY load_id DESC LIMIT 1)")
+HAS_START_MARK_SQL = f"EXISTS (SELECT 1 FROM load_marks WHERE name = '{TRIP_MARK}' AND committed)"
+
+CURRENT_MARKS_SQL = """
+SELECT name, value, load_id, recorded_at FROM load_marks WHERE committed
+QUALIFY row_number() OVER (PARTITION BY name ORDER BY load_id DESC) = 1
+"""

@@ -18,8 +18,11 @@ from pyspark.sql import types as T
 
 from meterline.functions import quality as q
 from meterline.operators import arrivals, loads
-from meterline.operators.clean import clean_trips, filter_rejected
-from meterline.operators.marks import TRIP_MARK, MarkStore, current_marks, start_mark, ts_literal
+from meterline.operators.arrivals import INCREMENTAL_SCAN_SQL
+from meterline.operators.clean import (CLEAN_TRIPS_SQL, VALID_TRIP_SQL, clean_trips, clean_trips_sql,
+                                       filter_rejected)
+from meterline.operators.marks import (START_MARK_SQL, TRIP_MARK, MarkStore, current_marks, start_mark,
+                                       ts_literal)
 from meterline.sources.sinks import JdbcTable, LoadPartitionedParquet
 from meterline.sources.tables import read_table, run_folder
 
@@ -236,3 +239,46 @@ def incremental_load_jdbc(spark: SparkSession, base_dir: str) -> DataFrame:
     target.replace(clean_trips(early))
     loads.incremental_load(raw, target, store)
     return target.read()
+
+
+# --- DuckDB statements stating what each job above returns ----------------
+# Views: taxi_trips and load_marks.  Parameters take their default values.
+
+def _ts(value: dt.datetime) -> str:
+    return f"TIMESTAMP '{value.isoformat(sep=' ')}'"
+
+
+_CLEAN_CTE = f"WITH clean AS ({CLEAN_TRIPS_SQL})\n"
+
+FULL_SNAPSHOT_SQL = _CLEAN_CTE + """
+SELECT 'success' AS status, (SELECT count(*) FROM taxi_trips) AS rows_read,
+       count(*) AS rows_written, max(tpep_pickup_datetime) AS mark FROM clean
+"""
+
+FULL_SNAPSHOT_EMPTY_SQL = f"""
+SELECT count(*) AS rows_read, CAST(0 AS BIGINT) AS rows_written, CAST(NULL AS TIMESTAMP) AS mark,
+       CAST(0 AS BIGINT) AS target_rows
+FROM taxi_trips WHERE NOT ({VALID_TRIP_SQL})
+"""
+
+INCREMENTAL_LOAD_SQL = clean_trips_sql(f"({INCREMENTAL_SCAN_SQL})")
+
+SNAPSHOT_BY_LOAD_PARTITION_SQL = _CLEAN_CTE + f"""
+SELECT *, CAST(CASE WHEN tpep_pickup_datetime <= {START_MARK_SQL} THEN 0 ELSE 1 END AS BIGINT) AS load_id
+FROM clean
+"""
+
+MONTHLY_BACKFILL_SQL = _CLEAN_CTE + f"SELECT * FROM clean WHERE tpep_pickup_datetime < {_ts(BACKFILL_END)}"
+
+INCREMENTAL_EQUIVALENCE_CHECK_SQL = _CLEAN_CTE + "SELECT CAST(NULL AS VARCHAR) AS side, * FROM clean WHERE false"
+
+UPSERT_CLEAN_TRIPS_SQL = _CLEAN_CTE + f"""
+, target AS (SELECT * FROM clean WHERE loaded_at < {_ts(UPSERT_CUTOFF)}
+             QUALIFY row_number() OVER (PARTITION BY trip_id) = 1),
+batch AS (SELECT * FROM clean WHERE loaded_at >= {_ts(UPSERT_CUTOFF)}
+          QUALIFY row_number() OVER (PARTITION BY trip_id) = 1)
+SELECT * FROM target WHERE trip_id NOT IN (SELECT trip_id FROM batch)
+UNION ALL SELECT * FROM batch
+"""
+
+JDBC_RAW_SCAN_SQL = "SELECT * FROM taxi_trips"
