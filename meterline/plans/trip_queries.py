@@ -8,10 +8,12 @@ what they wrote, read back).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.operators import clean, reports
-from meterline.sources.tables import read_table
+from meterline.sources.tables import read_table, replace_table, run_folder
 
 RAW_TRIPS = "taxi_trips"
 CSV_LINES = "trip_csv_lines"
@@ -32,6 +34,13 @@ def rejected_trip_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean.rejected_trips(raw_trips(spark, base_dir))
 
 
+def quarantine_rejected_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the rejected raw trips with their reasons to a quarantine table; the table read back."""
+    path = os.path.join(run_folder(spark, "quarantine"), "rejected_trips")
+    replace_table(rejected_trip_rows(spark, base_dir), path)
+    return spark.read.parquet(path)
+
+
 def hourly_trip_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.hourly_trip_profile(clean_trip_rows(spark, base_dir))
 

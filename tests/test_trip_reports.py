@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows, duck
 CASES = [
     (tq.clean_trip_rows, clean.CLEAN_TRIPS_SQL),
     (tq.rejected_trip_rows, clean.REJECTED_TRIPS_SQL),
+    (tq.quarantine_rejected_trips, clean.REJECTED_TRIPS_SQL),
     (tq.hourly_trip_profile, reports.HOURLY_TRIP_PROFILE_SQL),
     (tq.rush_hour_share_by_category, reports.RUSH_HOUR_SHARE_BY_CATEGORY_SQL),
     (tq.category_distribution, reports.CATEGORY_DISTRIBUTION_SQL),
