@@ -15,6 +15,7 @@ from meterline.operators.clean import VALID_TRIP_SQL
 from meterline.operators.loads import after_mark
 from meterline.operators.marks import (HAS_START_MARK_SQL, START_MARK_SQL, START_MARK_TIME_SQL,
                                         StartMark, ts_literal)
+from meterline.sources.tables import shared_folder
 
 
 def incremental_scan(raw: DataFrame, start: StartMark, column: str = q.PICKUP) -> DataFrame:
@@ -72,10 +73,15 @@ def prior_max_by_landing(raw: DataFrame, column: str = q.PICKUP, landed: str = "
     earlier *days* (one row per landing day), earlier *seconds* of the same day
     (at most 86,400 per day) and earlier instants within the same second.
     Every step is a partial aggregate or a window over a small partition.
+    Building the result runs one job that writes the per-instant summary.
     """
+    # The per-instant summary feeds all three levels; it is computed once and
+    # written to the shared checkpoint folder instead of rescanning the raw table.
+    shared_folder(raw.sparkSession)
     per_instant = (raw.groupBy(landed).agg(F.max(column).alias("m"))
                    .withColumn("_sec", F.date_trunc("second", landed))
-                   .withColumn("_day", F.to_date(landed)))
+                   .withColumn("_day", F.to_date(landed))
+                   .checkpoint())
     per_sec = per_instant.groupBy("_day", "_sec").agg(F.max("m").alias("ms"))
     per_day = per_sec.groupBy("_day").agg(F.max("ms").alias("md"))
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
