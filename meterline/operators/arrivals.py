@@ -108,15 +108,29 @@ def late_arrivals_by_file(raw: DataFrame, column: str = q.PICKUP, landed: str =
 
 
 def run_history(marks: DataFrame) -> DataFrame:
-    """Past runs per mark name in load order: status, mark moves and time between runs."""
+    """Past runs per mark name in load order: status, rows, duration and how the mark moved.
+
+    A run that recorded its start and then its commit is one run; a start with
+    no commit is listed as unfinished.  Row counts and durations are null for
+    records that carry none.
+    """
+    stats = ["kind", "rows_read", "rows_written", "duration_sec"]
+    cols = [F.col(c) if c in marks.columns else F.lit(None).alias(c) for c in stats]
+    one = Window.partitionBy("name", "load_id").orderBy(F.col("committed").desc(), F.col("recorded_at").desc())
+    runs = (marks.select("name", "entity", "expression", "load_id", "value", "committed", "recorded_at", *cols)
+            .withColumn("_r", F.row_number().over(one)).where(F.col("_r") == 1).drop("_r"))
     w = Window.partitionBy("name").orderBy("load_id")
     prev_value = F.lag("value").over(w)
     prev_at = F.lag("recorded_at").over(w)
-    return marks.select(
+    return runs.select(
         "name", "entity", "expression", "load_id",
         F.when(F.col("committed"), F.lit("success")).otherwise(F.lit("unfinished")).alias("status"),
+        F.col("kind").cast("string").alias("kind"),
         F.col("value").alias("mark"), prev_value.alias("previous_mark"),
         (F.unix_timestamp("value") - F.unix_timestamp(prev_value)).alias("mark_advance_sec"),
+        F.col("rows_read").cast("bigint").alias("rows_read"),
+        F.col("rows_written").cast("bigint").alias("rows_written"),
+        F.col("duration_sec").cast("double").alias("duration_sec"),
         "recorded_at",
         (F.unix_timestamp("recorded_at") - F.unix_timestamp(prev_at)).alias("since_previous_sec"))
 

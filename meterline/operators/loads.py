@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterline.operators.clean import clean_trips
-from meterline.operators.marks import MarkSpec, MarkStore, StartMark, ts_literal
+from meterline.operators.marks import FULL_RUN, MarkSpec, MarkStore, RunStats, StartMark, ts_literal
 
 
 @dataclass(frozen=True)
@@ -54,6 +54,8 @@ def full_snapshot(raw: DataFrame, sink, store: MarkStore, spec: MarkSpec = MarkS
     t0 = time.monotonic()
     start = store.start(spec.name)
     load_id = start.next_load_id
+    # An uncommitted start record marks the target untrusted until the commit record follows.
+    store.record(spec, None, load_id, committed=False, stats=RunStats(FULL_RUN))
     read_obs, out_obs = Observation("raw_read"), Observation("clean_written")
     clean = (clean_trips(raw.observe(read_obs, _count()))
              .observe(out_obs, _count(), F.max(spec.expression).alias("mark")))
@@ -63,9 +65,9 @@ def full_snapshot(raw: DataFrame, sink, store: MarkStore, spec: MarkSpec = MarkS
     rows_written, mark = int(out.get("rows", 0) or 0), out.get("mark")
     if rows_written == 0:
         sink.ensure_schema(clean, load_id)
-    store.record(spec, mark, load_id)
-    return LoadResult("success", "full", load_id, start, rows_read, rows_written, mark,
-                      time.monotonic() - t0, True)
+    took = time.monotonic() - t0
+    store.record(spec, mark, load_id, stats=RunStats(FULL_RUN, rows_read, rows_written, took))
+    return LoadResult("success", "full", load_id, start, rows_read, rows_written, mark, took, True)
 
 
 def after_mark(raw: DataFrame, column: str, start: StartMark) -> DataFrame:
@@ -85,6 +87,9 @@ def incremental_load(raw: DataFrame, sink, store: MarkStore, spec: MarkSpec = Ma
     """
     t0 = time.monotonic()
     start = store.start(spec.name)
+    if start.unfinished_full:
+        raise RuntimeError(f"the last full load of {spec.name!r} did not finish; "
+                           "run a full load before loading incrementally")
     load_id = start.next_load_id
     col = F.col(spec.expression)
     increment = after_mark(raw, spec.expression, start)
@@ -102,10 +107,10 @@ def incremental_load(raw: DataFrame, sink, store: MarkStore, spec: MarkSpec = Ma
     sink.write_load(clean, load_id)
     rows_read = int(read_obs.get.get("rows", 0) or 0)
     rows_written = int(out_obs.get.get("rows", 0) or 0)
+    took = time.monotonic() - t0
     if commit:
-        store.record(spec, hi, load_id)
-    return LoadResult("success", "incremental", load_id, start, rows_read, rows_written, hi,
-                      time.monotonic() - t0, commit)
+        store.record(spec, hi, load_id, stats=RunStats("incremental", rows_read, rows_written, took))
+    return LoadResult("success", "incremental", load_id, start, rows_read, rows_written, hi, took, commit)
 
 
 def window_load(raw: DataFrame, sink, store: MarkStore, lo: dt.datetime, hi: dt.datetime,
@@ -122,9 +127,10 @@ def window_load(raw: DataFrame, sink, store: MarkStore, lo: dt.datetime, hi: dt.
     read_obs, out_obs = Observation("raw_read"), Observation("clean_written")
     clean = clean_trips(part.observe(read_obs, _count())).observe(out_obs, _count())
     sink.write_load(clean, load_id)
-    store.record(spec, hi, load_id)
-    return LoadResult("success", "window", load_id, start, int(read_obs.get.get("rows", 0) or 0),
-                      int(out_obs.get.get("rows", 0) or 0), hi, time.monotonic() - t0, True)
+    rows_read, rows_written = int(read_obs.get.get("rows", 0) or 0), int(out_obs.get.get("rows", 0) or 0)
+    took = time.monotonic() - t0
+    store.record(spec, hi, load_id, stats=RunStats("window", rows_read, rows_written, took))
+    return LoadResult("success", "window", load_id, start, rows_read, rows_written, hi, took, True)
 
 
 def month_starts(first: dt.datetime, end: dt.datetime) -> list[dt.datetime]:

@@ -36,6 +36,16 @@ MARK_SCHEMA = T.StructType([
     T.StructField("recorded_at", T.TimestampNTZType(), False),
 ])
 
+# What each run did, kept beside its mark record; null for records other systems left.
+RUN_FIELDS = [
+    T.StructField("kind", T.StringType(), True),
+    T.StructField("rows_read", T.LongType(), True),
+    T.StructField("rows_written", T.LongType(), True),
+    T.StructField("duration_sec", T.DoubleType(), True),
+]
+STORE_SCHEMA = T.StructType(MARK_SCHEMA.fields + RUN_FIELDS)
+FULL_RUN = "full"
+
 
 @dataclass(frozen=True)
 class MarkSpec:
@@ -45,6 +55,14 @@ class MarkSpec:
     expression: str = q.PICKUP
 
 
+@dataclass(frozen=True)
+class RunStats:
+    kind: str
+    rows_read: int | None = None
+    rows_written: int | None = None
+    duration_sec: float | None = None
+
+
 @dataclass(frozen=True)
 class StartMark:
     """Where a load starts: the mark value and the last committed load number.
@@ -56,6 +74,7 @@ class StartMark:
     value: dt.datetime | None
     load_id: int | None
     recorded_at: dt.datetime | None
+    unfinished_full: bool = False
 
     @property
     def next_load_id(self) -> int:
@@ -78,14 +97,29 @@ def current_marks(marks: DataFrame) -> DataFrame:
 
 
 def start_mark(marks: DataFrame | None, name: str = TRIP_MARK) -> StartMark:
-    """The mark a load named ``name`` starts from (one small aggregate, one row to the driver)."""
+    """The mark a load named ``name`` starts from (one small aggregate, one row to the driver).
+
+    ``unfinished_full`` is set when a full load of this name recorded its start
+    after the last committed record and never committed: its target is not
+    to be trusted by incremental loads.
+    """
     if marks is None:
         return StartMark(False, None, None, None)
-    rows = current_marks(marks.where(F.col("name") == F.lit(name))).collect()
-    if not rows:
-        return StartMark(False, None, None, None)
-    r = rows[0]
-    return StartMark(True, r["value"], r["load_id"], r["recorded_at"])
+    own = marks.where(F.col("name") == F.lit(name))
+    latest = F.max_by(F.struct("value", "load_id", "recorded_at"), F.when(F.col("committed"), F.col("load_id")))
+    aggs = [latest.alias("m"), F.max(F.when(F.col("committed"), F.col("load_id"))).alias("last_committed")]
+    if "kind" in marks.columns:
+        started = F.when(~F.col("committed") & (F.col("kind") == F.lit(FULL_RUN)), F.col("load_id"))
+        aggs.append(F.max(started).alias("last_full_start"))
+    else:
+        aggs.append(F.lit(None).cast("bigint").alias("last_full_start"))
+    r = own.agg(*aggs).collect()[0]
+    unfinished = r["last_full_start"] is not None and (r["last_committed"] is None
+                                                        or r["last_full_start"] > r["last_committed"])
+    if r["last_committed"] is None:
+        return StartMark(False, None, None, None, unfinished)
+    m = r["m"]
+    return StartMark(True, m["value"], m["load_id"], m["recorded_at"], unfinished)
 
 
 class MarkStore:
@@ -99,22 +133,25 @@ class MarkStore:
         from meterline.sources.tables import table_exists
         if not table_exists(self.spark, self.path):
             return None
-        return self.spark.read.schema(MARK_SCHEMA).parquet(self.path)
+        return self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
 
     def start(self, name: str = TRIP_MARK) -> StartMark:
         return start_mark(self.read(), name)
 
     def seed(self, history: DataFrame) -> None:
         """Append existing mark records (for example those a previous system left)."""
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in MARK_SCHEMA.fields]
+        cols = [(F.col(f.name) if f.name in history.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in STORE_SCHEMA.fields]
         history.select(*cols).write.mode("append").parquet(self.path)
 
     def record(self, spec: MarkSpec, value: dt.datetime | None, load_id: int,
-               committed: bool = True) -> None:
-        """Append one mark record stamped with the current time."""
+               committed: bool = True, stats: RunStats | None = None) -> None:
+        """Append one mark record stamped with the current time, with what the run did."""
         now = dt.datetime.now().replace(microsecond=0)
-        row = [(spec.name, spec.entity, spec.expression, value, load_id, committed, now)]
-        self.spark.createDataFrame(row, MARK_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        st = stats or RunStats(None)
+        row = [(spec.name, spec.entity, spec.expression, value, load_id, committed, now,
+                st.kind, st.rows_read, st.rows_written, st.duration_sec)]
+        self.spark.createDataFrame(row, STORE_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
 # DuckDB expressions over a view ``load_marks`` for the trip mark a load starts

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators import arrivals, loads
 from meterline.operators.clean import clean_trips
-from meterline.operators.marks import MARK_SCHEMA, MarkSpec, MarkStore, current_marks, start_mark
+from meterline.operators.marks import MARK_SCHEMA, MarkSpec, MarkStore, RunStats, current_marks, start_mark
 from meterline.sources.sinks import LoadPartitionedParquet
 
 RAW_SCHEMA = ("trip_id bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
@@ -184,3 +184,30 @@ def test_late_arrivals_by_file(spark):
     raw = raw.withColumn("source_file", F.when(F.col("trip_id") <= 2, "a").otherwise("b"))
     got = {r.source_file: (r.rows, r.late_rows, r.null_pickups) for r in arrivals.late_arrivals_by_file(raw).collect()}
     assert got == {"a": (2, 0, 0), "b": (4, 2, 1)}
+
+
+def test_unfinished_full_load_blocks_incremental_until_rerun(spark, tmp_path):
+    store, target = workspace(spark, tmp_path, "h")
+    raw = spark.createDataFrame([trip(1, D(2016, 1, 1)), trip(2, D(2016, 2, 1))], RAW_SCHEMA)
+    loads.full_snapshot(raw.where("trip_id = 1"), target, store)
+    # a full load that stops after recording its start
+    store.record(MarkSpec(), None, store.start().next_load_id, committed=False, stats=RunStats("full"))
+    assert store.start().unfinished_full
+    with pytest.raises(RuntimeError):
+        loads.incremental_load(raw, target, store)
+    loads.full_snapshot(raw, target, store)
+    assert not store.start().unfinished_full
+    assert ids(target.read()) == [1, 2]
+
+
+def test_run_history_lists_each_run_once_with_its_counts(spark, tmp_path):
+    store, target = workspace(spark, tmp_path, "i")
+    raw = spark.createDataFrame([trip(1, D(2016, 1, 1)), trip(2, D(2016, 2, 1)), trip(3, D(2016, 3, 1), False)],
+                                RAW_SCHEMA)
+    loads.full_snapshot(raw.where("trip_id = 1"), target, store)
+    loads.incremental_load(raw, target, store)
+    hist = arrivals.run_history(store.read()).orderBy("load_id").collect()
+    assert [(h.load_id, h.status, h.kind, h.rows_read, h.rows_written) for h in hist] == \
+        [(0, "success", "full", 1, 1), (1, "success", "incremental", 2, 1)]
+    assert hist[1].previous_mark == D(2016, 1, 1) and hist[1].mark == D(2016, 3, 1)
+    assert all(h.duration_sec >= 0 for h in hist)
