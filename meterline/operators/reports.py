@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.functions import features as ft
 from meterline.functions import quality as q
 from meterline.operators.clean import CLEAN_TRIPS_SQL, REJECTED_TRIPS_SQL, VALID_TRIP_SQL
 
@@ -117,6 +118,21 @@ def dedup_trips(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(["trip_id"])
 
 
+def zone_trip_report(raw: DataFrame, zone: str = "pu_location_id") -> DataFrame:
+    """Per pickup zone: raw rows, clean rows, clean revenue and mean clean trip duration.
+
+    One partial aggregate over the raw rows: a zone that holds a large share of
+    all trips is summed map-side before the shuffle.
+    """
+    valid = q.is_valid()
+    duration = ft.trip_duration(q.PICKUP, q.DROPOFF)
+    return (raw.groupBy(zone)
+            .agg(F.count(F.lit(1)).alias("rows_raw"),
+                 F.sum(F.when(valid, 1).otherwise(0)).cast("bigint").alias("rows_clean"),
+                 F.sum(F.when(valid, F.col("total_amount"))).alias("clean_total_amount"),
+                 F.avg(F.when(valid, duration)).alias("avg_clean_duration")))
+
+
 def raw_clean_reconciliation(raw: DataFrame) -> DataFrame:
     """Raw, clean, rejected and repeated row counts per pickup month.
 
@@ -200,3 +216,12 @@ SELECT CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month,
        count(*) FILTER (WHERE copies > 1) AS rows_repeated
 FROM t GROUP BY 1
 """
+
+ZONE_TRIP_REPORT_SQL = _CLEAN_CTE + """
+, r AS (SELECT pu_location_id, count(*) AS rows_raw FROM taxi_trips GROUP BY 1),
+c AS (SELECT pu_location_id, count(*) AS n, sum(total_amount) AS amt, avg(trip_duration) AS dur
+      FROM clean GROUP BY 1)
+SELECT r.pu_location_id, r.rows_raw, coalesce(c.n, 0) AS rows_clean, c.amt AS clean_total_amount,
+       c.dur AS avg_clean_duration
+FROM r LEFT JOIN c ON r.pu_location_id IS NOT DISTINCT FROM c.pu_location_id
+"""

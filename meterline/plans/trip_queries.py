@@ -83,3 +83,7 @@ def dedup_raw_trips(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def raw_clean_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.raw_clean_reconciliation(raw_trips(spark, base_dir))
+
+
+def zone_trip_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.zone_trip_report(raw_trips(spark, base_dir))

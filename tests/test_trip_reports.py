@@ -19,6 +19,7 @@ CASES = [
     (tq.duplicate_records, reports.DUPLICATE_RECORDS_SQL),
     (tq.dedup_raw_trips, reports.DEDUP_TRIPS_SQL),
     (tq.raw_clean_reconciliation, reports.RAW_CLEAN_RECONCILIATION_SQL),
+    (tq.zone_trip_report, reports.ZONE_TRIP_REPORT_SQL),
 ]
 
 
