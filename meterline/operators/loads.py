@@ -174,10 +174,19 @@ def load_sequence_by_arrival(raw: DataFrame, sink, store: MarkStore, cutoff: dt.
     table looked when that run would have started.
     """
     results = [full_snapshot(raw.where(F.col(landed) < ts_literal(cutoff)), sink, store, spec)]
+    previous = None
     for day in landing_days(raw, cutoff, landed):
         midnight = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
         visible = raw.where(F.col(landed) < ts_literal(midnight))
+        if previous is not None:
+            # Every committed run leaves the mark at or above the pickup of each
+            # row visible to it, so rows landed before the previous run's
+            # midnight can never pass the mark again.  Bounding the read to the
+            # new landing day gives the same increment and lets the scan skip
+            # the older files and row groups.
+            visible = visible.where(F.col(landed) >= ts_literal(previous))
         results.append(incremental_load(visible, sink, store, spec))
+        previous = midnight
     return results
 
 
