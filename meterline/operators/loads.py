@@ -143,17 +143,54 @@ def month_starts(first: dt.datetime, end: dt.datetime) -> list[dt.datetime]:
     return out
 
 
+STAGE_MONTH = "_month"
+
+
+def stage_by_month(raw: DataFrame, column: str, lo: dt.datetime, end: dt.datetime, path: str) -> DataFrame:
+    """Write the rows with ``lo <= column < end`` to ``path`` partitioned by their month; read them back.
+
+    Rows are range-partitioned by (month, row hash) before the write, so a
+    month holding a large share of the rows is split evenly over many tasks,
+    each task writes few files, and a retried task writes the same rows.
+    """
+    col = F.col(column)
+    spark = raw.sparkSession
+    try:
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except ValueError:
+        parts = 200
+    (raw.where((col >= ts_literal(lo)) & (col < ts_literal(end)))
+     .withColumn(STAGE_MONTH, (F.year(col) * 100 + F.month(col)).cast("int"))
+     .repartitionByRange(parts, STAGE_MONTH, F.xxhash64(*raw.columns))
+     .write.mode("overwrite").partitionBy(STAGE_MONTH).parquet(path))
+    return spark.read.parquet(path)
+
+
 def monthly_backfill(raw: DataFrame, sink, store: MarkStore, end: dt.datetime,
-                     spec: MarkSpec = MarkSpec()) -> list[LoadResult]:
-    """From an empty target, one bounded load per calendar month until the mark reaches ``end``."""
+                     spec: MarkSpec = MarkSpec(), stage_path: str | None = None) -> list[LoadResult]:
+    """From an empty target, one bounded load per calendar month until the mark reaches ``end``.
+
+    With ``stage_path`` the rows are first staged by pickup month, so each
+    monthly load reads only its own month's files instead of scanning the
+    whole raw table again.
+    """
     first = raw.agg(F.min(spec.expression)).collect()[0][0]
     if first is None:
         return []
+    months = month_starts(first, end)
+    if not months:
+        return []
+    source = raw
+    if stage_path is not None:
+        source = stage_by_month(raw, spec.expression, months[0], end, stage_path)
     results: list[LoadResult] = []
     start = store.start(spec.name)
-    for lo in month_starts(first, end):
+    for lo in months:
         nxt = dt.datetime(lo.year + (lo.month == 12), lo.month % 12 + 1, 1)
-        r = window_load(raw, sink, store, lo, min(nxt, end), spec, start)
+        part = source
+        if stage_path is not None:
+            part = source.where(F.col(STAGE_MONTH) == lo.year * 100 + lo.month).drop(STAGE_MONTH)
+        r = window_load(part, sink, store, lo, min(nxt, end), spec, start)
         results.append(r)
         start = StartMark(True, r.mark, r.load_id, None)
     return results

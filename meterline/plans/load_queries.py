@@ -169,9 +169,9 @@ def load_sequence_by_arrival(spark: SparkSession, base_dir: str,
 
 
 def monthly_backfill(spark: SparkSession, base_dir: str, end: dt.datetime = BACKFILL_END) -> DataFrame:
-    _, store, target = _workspace(spark, "backfill")
+    root, store, target = _workspace(spark, "backfill")
     raw = _raw(spark, base_dir)
-    if not loads.monthly_backfill(raw, target, store, end):
+    if not loads.monthly_backfill(raw, target, store, end, stage_path=os.path.join(root, "by_month")):
         return clean_trips(raw).limit(0)
     return target.read()
 

@@ -211,3 +211,14 @@ def test_run_history_lists_each_run_once_with_its_counts(spark, tmp_path):
         [(0, "success", "full", 1, 1), (1, "success", "incremental", 2, 1)]
     assert hist[1].previous_mark == D(2016, 1, 1) and hist[1].mark == D(2016, 3, 1)
     assert all(h.duration_sec >= 0 for h in hist)
+
+
+def test_monthly_backfill_from_a_month_staged_copy(spark, tmp_path):
+    store, target = workspace(spark, tmp_path, "j")
+    rows = [trip(i, D(2016, 1 + i % 3, 1 + i % 27, i % 24)) for i in range(60)] + [trip(99, D(2016, 5, 1))]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    results = loads.monthly_backfill(raw, target, store, D(2016, 4, 1),
+                                     stage_path=os.path.join(str(tmp_path), "stage"))
+    assert [r.mark for r in results] == [D(2016, 2, 1), D(2016, 3, 1), D(2016, 4, 1)]
+    assert ids(target.read()) == list(range(60))
+    assert "_month" not in target.read().columns
