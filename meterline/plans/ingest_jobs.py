@@ -14,6 +14,7 @@ from meterline.operators import ingest, loads
 from meterline.operators.marks import MarkStore
 from meterline.sources.landing import list_files, select_files
 from meterline.sources.sinks import LoadPartitionedParquet
+from meterline.sources.tables import table_exists
 
 YEAR_MARKER = "2015"
 TRIAL_ROWS_PER_FILE = 50
@@ -29,16 +30,11 @@ def ingest_folder(spark: SparkSession, folder: str, work: str, mode: str = "repl
     """Ingest the selected top-level CSV files; the raw table after the load (None if never created)."""
     files = select_files(list_files(spark, folder), include, exclude)
     ingest.ingest_csv(spark, files, raw_path(work), mode, limit)
-    if not os.path.exists(raw_path(work).removeprefix("file:")) and not _exists(spark, raw_path(work)):
+    if not table_exists(spark, raw_path(work)):
         return None
     return ingest.read_raw(spark, raw_path(work))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    from meterline.sources.tables import table_exists
-    return table_exists(spark, path)
-
-
 def ingest_then_append(spark: SparkSession, folder: str, work: str, marker: str = YEAR_MARKER) -> DataFrame:
     """Load the files naming ``marker``, then append all the others to the same raw table."""
     ingest_folder(spark, folder, work, "replace", include=marker)

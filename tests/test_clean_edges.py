@@ -109,3 +109,15 @@ def test_subsecond_times_use_whole_seconds(spark):
     d = dt.datetime(2016, 1, 1, 0, 1, 1, 100000)
     r = (1, p, d, 1, 1.0, 5.0, 0.0, 0.5, 0.0, 0.0, 0.3, 6.0)
     assert clean_trips(spark.createDataFrame([r], SCHEMA)).first().trip_duration == round(61 / 60, 2)
+
+
+def test_times_ignore_the_session_time_zone(spark):
+    """Across the spring clock change a 01:50 to 03:10 trip still lasts 80 minutes."""
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        r = row(1, pickup=dt.datetime(2016, 3, 13, 1, 50), minutes=80.0)
+        out = clean_trips(spark.createDataFrame([r], SCHEMA)).first()
+        assert (out.trip_duration, out.hour_of_day) == (80.0, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
