@@ -50,14 +50,17 @@ def shared_folder(spark: SparkSession) -> str:
     taken when the setting is unset.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    path = sc.getCheckpointDir()
+    if path:
+        return path
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         import tempfile
         path = tempfile.mkdtemp(prefix="meterline-")
-        sc.setCheckpointDir(path)
-    return path
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir() or path
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
