@@ -43,6 +43,7 @@ KEPT = {
     4: row(4, fare=0.0, extra=0.0, tip=0.0, tolls=0.0, surcharge=0.0, tax=0.0),
     5: row(5, minutes=1 / 60),                                            # one second
     6: row(6, distance=1.005, minutes=60.0),
+    7: row(7, minutes=0.5 / 60),                                          # half a second
 }
 REJECTED = {
     11: (row(11, pickup=None), ["pickup_null"]),
@@ -85,6 +86,7 @@ def test_derived_columns(trips):
     assert out[4].tip_percentage is None          # fare 0 gives no tip share
     assert out[5].trip_duration == 0.02 and out[5].avg_speed == 7500.0
     assert out[6].avg_speed == 1.01               # 1.005 rounds half up from its decimal form
+    assert out[7].trip_duration == 0.0 and out[7].avg_speed is None
 
 
 @pytest.mark.parametrize("clock,rush", [((6, 59, 59), False), ((7, 0, 0), True), ((10, 59, 59), True),

@@ -222,3 +222,42 @@ def test_monthly_backfill_from_a_month_staged_copy(spark, tmp_path):
     assert [r.mark for r in results] == [D(2016, 2, 1), D(2016, 3, 1), D(2016, 4, 1)]
     assert ids(target.read()) == list(range(60))
     assert "_month" not in target.read().columns
+
+
+class FailingSink:
+    """A target whose next write fails before writing anything."""
+
+    def __init__(self, inner):
+        self.inner = inner
+
+    def write_load(self, df, load_id):
+        raise OSError("target unavailable")
+
+
+def test_seven_step_load_sequence(spark, tmp_path):
+    store, target = workspace(spark, tmp_path, "k")
+    day = D(2016, 5, 2)
+    at = lambda h, m=0: day.replace(hour=h, minute=m)
+    rows = [trip(1, at(10)), trip(2, at(11)), trip(3, at(12), valid=False)]      # a, b, c
+
+    def raw():
+        return spark.createDataFrame(rows, RAW_SCHEMA)
+
+    def step(result, read, written, mark, expected):
+        assert (result.rows_read, result.rows_written, result.mark) == (read, written, mark)
+        assert ids(target.read()) == expected
+        assert store.start().value == mark
+
+    step(loads.full_snapshot(raw(), target, store), 3, 2, at(11), [1, 2])
+    step(loads.incremental_load(raw(), target, store), 1, 0, at(12), [1, 2])
+    r = loads.incremental_load(raw(), target, store)
+    assert r.load_id is None
+    step(r, 0, 0, at(12), [1, 2])
+    rows += [trip(4, at(11, 30)), trip(5, at(12)), trip(6, at(13)), trip(7, None)]   # d late, e tie, f, g
+    step(loads.incremental_load(raw(), target, store), 1, 1, at(13), [1, 2, 6])
+    rows += [trip(8, at(14))]                                                          # h
+    with pytest.raises(OSError):
+        loads.incremental_load(raw(), FailingSink(target), store)
+    assert store.start().value == at(13) and ids(target.read()) == [1, 2, 6]
+    step(loads.incremental_load(raw(), target, store), 1, 1, at(14), [1, 2, 6, 8])
+    step(loads.full_snapshot(raw(), target, store), 8, 6, at(14), [1, 2, 4, 5, 6, 8])
