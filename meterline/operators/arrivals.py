@@ -107,6 +107,40 @@ def late_arrivals_by_file(raw: DataFrame, column: str = q.PICKUP, landed: str =
                                    nulls.alias("null_pickups")))
 
 
+def late_row_recovery(raw: DataFrame, cutoff, column: str = q.PICKUP, landed: str = "loaded_at") -> DataFrame:
+    """Per landing day from ``cutoff`` on: what a daily incremental history loads and what it skips.
+
+    The history is a full load of the rows landed before ``cutoff`` and then
+    one incremental load per landing day.  Its mark only rises: before the
+    run of a day it is the greatest of the full load's mark and, once a run
+    has happened, every pickup landed before that day (the first run sees
+    every row landed so far).  So the mark before each day is a prefix
+    maximum over one row per landing day, and each row is loaded exactly
+    when it is valid and its pickup is after its day's mark.  ``rows_skipped``
+    are the valid rows only a full load would recover.  One pass over the raw
+    table; the per-day table is bounded by the number of calendar days.
+    """
+    lt, p = F.col(landed), F.col(column)
+    start = ts_literal(cutoff)
+    seed = raw.where((lt < start) & q.is_valid()).select(F.max(column)).scalar()
+    early = raw.where(lt < start).select(F.max(column)).scalar()
+    later = raw.where(lt >= start).withColumn("landing_date", F.to_date(landed))
+    per_day = later.groupBy("landing_date").agg(F.max(column).alias("_dmax"))
+    before = Window.orderBy("landing_date").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_day.select(
+        "landing_date",
+        F.when(F.count(F.lit(1)).over(before) > 0,
+               F.greatest(seed, early, F.max("_dmax").over(before))).otherwise(seed).alias("mark_before"))
+    loaded = q.is_valid() & (F.col("mark_before").isNull() | (p > F.col("mark_before")))
+    return (later.join(F.broadcast(marks), "landing_date")
+            .groupBy("landing_date", "mark_before")
+            .agg(F.count(F.lit(1)).alias("rows_landed"),
+                 F.sum(q.is_valid().cast("int")).cast("bigint").alias("rows_valid"),
+                 F.sum(loaded.cast("int")).cast("bigint").alias("rows_loaded"))
+            .select("landing_date", "mark_before", "rows_landed", "rows_valid", "rows_loaded",
+                    (F.col("rows_valid") - F.col("rows_loaded")).alias("rows_skipped")))
+
+
 def run_history(marks: DataFrame) -> DataFrame:
     """Past runs per mark name in load order: status, rows, duration and how the mark moved.
 

@@ -90,6 +90,11 @@ def late_arrivals_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
     return arrivals.late_arrivals_by_file(_raw(spark, base_dir))
 
 
+def late_row_recovery(spark: SparkSession, base_dir: str, cutoff: dt.datetime = SEQUENCE_CUTOFF) -> DataFrame:
+    """Per landing day, rows a daily incremental history loads and skips (same cutoff as the replay)."""
+    return arrivals.late_row_recovery(_raw(spark, base_dir), cutoff)
+
+
 def etl_run_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return arrivals.run_history(_marks(spark, base_dir))
 

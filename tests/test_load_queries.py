@@ -55,29 +55,44 @@ def _valid(r):
     return pos and nonneg and (pc is None or 1 <= pc <= 6)
 
 
-def test_load_sequence_by_arrival_matches_a_replay_in_python(spark, small_dir):
-    """Run 0 plus one run per landing day, simulated row by row."""
+def replay(sf_dir, cutoff):
+    """Run 0 plus one run per landing day, simulated row by row: (loaded rows, {day: (loaded, valid)})."""
     con = duckdb.connect()
-    rel = con.sql(f"SELECT * FROM read_parquet('{small_dir}/taxi_trips.parquet')")
+    rel = con.sql(f"SELECT * FROM read_parquet('{sf_dir}/taxi_trips.parquet')")
     cols = rel.columns
     raw = [dict(zip(cols, r)) for r in rel.fetchall()]
-    cutoff = lq.SEQUENCE_CUTOFF
     first = [r for r in raw if r["loaded_at"] < cutoff]
     loaded = [r for r in first if _valid(r)]
     mark = max((r["tpep_pickup_datetime"] for r in loaded), default=None)
+    per_day = {}
     for day in sorted({r["loaded_at"].date() for r in raw if r["loaded_at"] >= cutoff}):
         midnight = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+        landed_today = [r for r in raw if r["loaded_at"] >= cutoff and r["loaded_at"].date() == day]
         visible = [r for r in raw if r["loaded_at"] < midnight]
         inc = visible if mark is None else [r for r in visible if r["tpep_pickup_datetime"] is not None
                                              and r["tpep_pickup_datetime"] > mark]
-        if not inc:
-            continue
-        loaded += [r for r in inc if _valid(r)]
-        mark = max(r["tpep_pickup_datetime"] for r in inc if r["tpep_pickup_datetime"] is not None)
+        new = [r for r in inc if _valid(r)]
+        per_day[day] = (len(new), sum(1 for r in landed_today if _valid(r)))
+        if inc:
+            loaded += new
+            mark = max((r["tpep_pickup_datetime"] for r in inc if r["tpep_pickup_datetime"] is not None),
+                       default=mark)
+    return loaded, per_day
+
+
+def test_load_sequence_by_arrival_matches_a_replay_in_python(spark, small_dir):
+    loaded, _ = replay(small_dir, lq.SEQUENCE_CUTOFF)
     got = collections.Counter(r.trip_id for r in lq.load_sequence_by_arrival(spark, small_dir).collect())
     assert got == collections.Counter(r["trip_id"] for r in loaded)
 
 
+def test_late_row_recovery_matches_the_replay(spark, small_dir):
+    _, per_day = replay(small_dir, lq.SEQUENCE_CUTOFF)
+    got = {r.landing_date: (r.rows_loaded, r.rows_valid) for r in lq.late_row_recovery(spark, small_dir).collect()}
+    assert got == per_day
+    assert sum(v for _, v in per_day.values()) > sum(n for n, _ in per_day.values())
+
+
 def test_approximate_reports_within_bounds(spark, small_dir):
     exact = {r.source_file: (r.n, r.d) for r in tq.raw_trips(spark, small_dir).groupBy("source_file")
              .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("trip_id").alias("d")).collect()}
