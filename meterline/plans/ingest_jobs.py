@@ -17,7 +17,6 @@ from meterline.sources.sinks import LoadPartitionedParquet
 from meterline.sources.tables import table_exists
 
 YEAR_MARKER = "2015"
-TRIAL_ROWS_PER_FILE = 50
 
 
 def raw_path(work: str) -> str:

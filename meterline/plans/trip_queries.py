@@ -1,7 +1,7 @@
 """Ready-made trip queries over a folder of Parquet tables.
 
 Each function takes ``(spark, base_dir)``, where ``base_dir`` holds
-``taxi_trips.parquet``, ``trip_csv_lines.parquet`` and ``load_marks.parquet``,
+``taxi_trips.parquet`` and ``load_marks.parquet``,
 and returns a lazy DataFrame (jobs with side effects run them first and return
 what they wrote, read back).
 """
@@ -16,7 +16,6 @@ from meterline.operators import clean, reports
 from meterline.sources.tables import read_table, replace_table, run_folder
 
 RAW_TRIPS = "taxi_trips"
-CSV_LINES = "trip_csv_lines"
 LOAD_MARKS = "load_marks"
 
 
