@@ -17,11 +17,16 @@ from pyspark.sql.types import StructType
 
 from meterline.operators.clean import clean_trips
 
+# How long the stream remembers files it has read.  Spark's default (7 days)
+# also skips any new file whose modification time is that much older than the
+# newest file seen, so a late file copied with its original time would be lost.
+KEEP_FILES_FOR = "36500d"
+
 
 def raw_trip_stream(spark: SparkSession, raw_folder: str, schema: StructType,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """New files of the raw folder as a stream of raw trip records."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", KEEP_FILES_FOR)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(raw_folder)

@@ -24,6 +24,11 @@ from meterline.sources.landing import LandingFile, is_top_level_csv
 BATCH_COLUMN = "batch_id"
 _BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# How long the stream remembers files it has read.  Spark's default (7 days)
+# also skips any new file whose modification time is that much older than the
+# newest file seen, so a late file copied with its original time would be lost.
+KEEP_FILES_FOR = "36500d"
+
 
 def _relative(folder: str, path: str) -> str:
     root = folder.rstrip("/")
@@ -36,7 +41,8 @@ def _relative(folder: str, path: str) -> str:
 def landed_paths(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of the paths of ``.csv`` files as they land directly in ``folder``."""
     reader = (spark.readStream.format("binaryFile").schema(_BINARY_SCHEMA)
-              .option("pathGlobFilter", "*.csv"))
+              .option("pathGlobFilter", "*.csv")
+              .option("maxFileAge", KEEP_FILES_FOR))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder).select("path")
