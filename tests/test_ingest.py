@@ -35,6 +35,7 @@ FILES = {
                           '"trip_distance","RatecodeID","fare_amount","total_amount"',
                           '"1","2016-03-01 09:00:00","2016-03-01 09:05:00","1","0.5","1","5","6"'],
     "trips_2016-04.csv": [HEAD_2016],
+    "trips_2016-09.csv": ["\ufeff" + HEAD_2016, "2,2016-09-01 09:00:00,2016-09-01 09:05:00,1,1.25,1,5,6"],
     "notes.txt": ["not a csv"],
     "sub/trips_2016-05.csv": [HEAD_2016, "1,2016-05-01 09:00:00,2016-05-01 09:05:00,1,1,1,5,6"],
 }
@@ -55,7 +56,7 @@ def test_selection_modes(spark, folder):
     names = lambda fs: sorted(f.name for f in fs)
     files = list_files(spark, folder)
     assert names(select_files(files)) == ["trips 2016+01 é.csv", "trips_2015-01.csv", "trips_2016-02.csv",
-                                          "trips_2016-03.csv", "trips_2016-04.csv"]
+                                          "trips_2016-03.csv", "trips_2016-04.csv", "trips_2016-09.csv"]
     assert names(select_files(files, include="2015")) == ["trips_2015-01.csv"]
     assert "trips_2015-01.csv" not in names(select_files(files, exclude="2015"))
     assert names(select_files(files, include="2015", exclude="2015")) == ["trips_2015-01.csv"]
@@ -64,7 +65,8 @@ def test_selection_modes(spark, folder):
 def test_ingest_binds_by_name_and_parses_strictly(spark, folder, tmp_path):
     raw = ij.ingest_folder(spark, folder, str(tmp_path))
     rows = {(r.source_file, r.VendorID, r.fare_amount): r for r in raw.collect()}
-    assert raw.count() == 8
+    assert raw.count() == 9
+    assert rows[("trips_2016-09.csv", 2, 5.0)].trip_distance == 1.25      # header began with a byte-order mark
     assert "RateCodeID" not in raw.columns and "congestion_surcharge" in raw.columns
     moved = rows[("trips_2016-02.csv", 1, 20.0)]
     assert moved.tpep_pickup_datetime == dt.datetime(2016, 2, 1, 8) and moved.passenger_count == 2
@@ -82,7 +84,7 @@ def test_limit_applies_per_file(spark, folder, tmp_path):
     raw = ij.ingest_folder(spark, folder, str(tmp_path), limit=1)
     got = sorted((r.source_file, r.VendorID) for r in raw.collect())
     assert got == [("trips 2016+01 é.csv", 2), ("trips_2015-01.csv", 1), ("trips_2016-02.csv", 1),
-                   ("trips_2016-03.csv", 1)]
+                   ("trips_2016-03.csv", 1), ("trips_2016-09.csv", 2)]
 
 
 def test_no_matching_file_leaves_table_untouched(spark, folder, tmp_path):
@@ -93,13 +95,13 @@ def test_no_matching_file_leaves_table_untouched(spark, folder, tmp_path):
 
 def test_append_keeps_existing_rows(spark, folder, tmp_path):
     raw = ij.ingest_then_append(spark, folder, str(tmp_path))
-    assert raw.count() == 8
+    assert raw.count() == 9
 
 
 def test_counts_and_reports(spark, folder):
     counts = {r.source_file: r.rows for r in ij.landed_counts(spark, folder).collect()}
     assert counts == {"trips_2015-01.csv": 3, "trips 2016+01 é.csv": 2, "trips_2016-02.csv": 2,
-                      "trips_2016-03.csv": 1, "trips_2016-04.csv": 0, None: 8}
+                      "trips_2016-03.csv": 1, "trips_2016-04.csv": 0, "trips_2016-09.csv": 1, None: 9}
     repeated = [(r.file_name, r.copies) for r in ij.repeated_csv_lines(spark, folder).collect()]
     assert repeated == [("trips_2015-01.csv", 2)]
     drift = {r.file_name: r for r in ij.header_drift_report(spark, folder).collect()}
