@@ -226,7 +226,7 @@ def jdbc_raw_scan(spark: SparkSession, base_dir: str, slices: int = 4) -> DataFr
     table = derby_table(spark, "raw", "TAXI_TRIPS")
     raw = _raw(spark, base_dir)
     table.replace(raw)
-    lo, hi = raw.agg(F.min("trip_id"), F.max("trip_id")).collect()[0]
+    lo, hi = table.id_bounds("trip_id")
     lo, hi = (lo or 0), (hi or 0)
     # Bounds narrower than the data: rows outside them are still read by the open end slices.
     span = max(hi - lo, 1)
