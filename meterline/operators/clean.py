@@ -8,7 +8,10 @@ works on the raw table and on freshly ingested CSV rows alike.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterline.functions import features as ft
 from meterline.functions import quality as q
@@ -19,11 +22,37 @@ DERIVED_COLUMNS: tuple[str, ...] = (
 )
 
 
+# Columns the rules and derived columns read, with their raw types.  A landed
+# file may lack some of them; such a column counts as all null while cleaning.
+RULE_INPUTS: dict[str, str] = {
+    q.PICKUP: "timestamp", q.DROPOFF: "timestamp", "passenger_count": "bigint",
+    **{c: "double" for c in q.POSITIVE_COLUMNS + q.NON_NEGATIVE_COLUMNS},
+}
+
+
+def _absent_as_null(step: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    """Run ``step`` with absent rule inputs as typed null columns, then drop them again.
+
+    The null literals are folded away by the optimizer, so a complete input
+    plans exactly as before and an incomplete one needs no extra pass.
+    """
+    def run(df: DataFrame) -> DataFrame:
+        absent = {c: t for c, t in RULE_INPUTS.items() if c not in df.columns}
+        if not absent:
+            return step(df)
+        filled = df.withColumns({c: F.lit(None).cast(t) for c, t in absent.items()})
+        return step(filled).drop(*absent)
+    run.__doc__ = step.__doc__
+    return run
+
+
+@_absent_as_null
 def filter_valid(df: DataFrame) -> DataFrame:
     """Keep rows that pass every trip quality rule."""
     return df.where(q.is_valid())
 
 
+@_absent_as_null
 def filter_rejected(df: DataFrame) -> DataFrame:
     """Keep rows that fail at least one trip quality rule."""
     return df.where(q.any_fails(q.trip_rules()))
@@ -42,11 +71,13 @@ def add_trip_features(df: DataFrame) -> DataFrame:
     })
 
 
+@_absent_as_null
 def clean_trips(df: DataFrame) -> DataFrame:
     """Valid rows of ``df`` with every input column unchanged plus the derived columns."""
     return df.transform(filter_valid).transform(add_trip_features)
 
 
+@_absent_as_null
 def rejected_trips(df: DataFrame) -> DataFrame:
     """Rows the cleaning rules drop, with the names of the rules each one fails."""
     return df.transform(filter_rejected).withColumn("reasons", q.failed_rule_names())

@@ -133,3 +133,14 @@ def test_stream_loads_each_file_once_across_restarts(spark, folder, tmp_path):
     batch = ingest.read_landing(spark, ingest.with_headers(spark, select_files(list_files(spark, folder))))
     assert sorted(map(tuple, streamed.select(*batch.columns).collect()), key=repr) == \
         sorted(map(tuple, batch.collect()), key=repr)
+
+
+def test_csv_to_clean_records_the_mark(spark, folder, tmp_path):
+    from meterline.operators.marks import MarkStore
+    clean = ij.csv_to_clean(spark, folder, str(tmp_path))
+    got = sorted((r.source_file, r.VendorID) for r in clean.collect())
+    # rows with an unreadable pickup are dropped; the rest pass every rule
+    assert got == [("trips_2015-01.csv", 1), ("trips_2015-01.csv", 1), ("trips_2016-02.csv", 1),
+                   ("trips_2016-02.csv", 2), ("trips_2016-03.csv", 1), ("trips_2016-09.csv", 2)]
+    mark = MarkStore(spark, os.path.join(str(tmp_path), "marks")).start()
+    assert mark.value == dt.datetime(2016, 9, 1, 9) and mark.load_id == 0
