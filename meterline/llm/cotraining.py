@@ -23,6 +23,8 @@ from meterline.llm.words import WordHashes
 
 #: Features are hashed into this many places.
 PLACES = 1 << 20
+#: Letters of the word beginnings that the content view sees beside whole words.
+STEMS = (4, 6)
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 _hashes = WordHashes()
 
@@ -33,7 +35,7 @@ class Settings:
     unlabelled: int = 8_000         # documents that may get pseudo-labels, at most
     rounds: int = 3
     sure: float = 0.97              # calibrated probability from which a view labels a document
-    least_documents: int = 8        # a feature must occur in this many training documents
+    least_documents: int = 4        # a feature must occur in this many training documents
     features: int = 20_000          # of those, the ones that tell the classes apart best
     keep_from: float = 0.5          # combined probability from which a document is kept
 
@@ -43,10 +45,12 @@ def content_and_metadata(text: str | None, lang: str | None, source: str | None)
     text = text or ""
     tokens = _TOKEN.findall(text)
     n = max(len(tokens), 1)
-    content = np.unique(_hashes.of([t.lower() for t in tokens]) & np.uint64(PLACES - 1)).astype(np.int32)
+    seen = {t.lower() for t in tokens}
+    stems = {f"{t[:n]}-" for n in STEMS for t in seen if len(t) > n}
+    content = np.unique(_hashes.of([*seen, *stems]) & np.uint64(PLACES - 1)).astype(np.int32)
     words = sum(map(str.isalnum, tokens))
     size = int(np.log2(len(text) + 1))
-    distinct = round(10 * len(content) / n)
+    distinct = round(10 * len(seen) / n)
     facts = (f"lang {lang}", f"source {source}", f"size {size}", f"distinct {distinct} at {size // 2}",
              f"signs {round(20 * (n - words) / n)}", f"capitals {round(10 * sum(map(str.isupper, tokens)) / n)}",
              f"letters in a word {round(len(text) / n)}", f"line {int(np.log2(len(text) / (text.count(chr(10)) + 1) + 1))}")
@@ -66,7 +70,7 @@ def _logistic(rows: list[np.ndarray], y: np.ndarray, settings: Settings) -> np.n
     contrast = np.abs(good - seen * rate) / np.sqrt(np.maximum(seen * rate * (1 - rate), 1e-9))
     contrast[seen < settings.least_documents] = 0
     chosen = np.argsort(-contrast)[:settings.features]
-    chosen = chosen[contrast[chosen] > 2]
+    chosen = chosen[contrast[chosen] > 3]
     column = np.full(PLACES, -1)
     column[chosen] = np.arange(len(chosen))
     known = column[places] >= 0
@@ -75,7 +79,7 @@ def _logistic(rows: list[np.ndarray], y: np.ndarray, settings: Settings) -> np.n
     w[-1] = np.log(rate / (1 - rate))
     for step in range(1, 121):
         error = _sigmoid(np.bincount(row, w[at], len(rows)) + w[-1]) - y
-        slope = np.append(np.bincount(at, error[row], len(chosen)) + 1.0 * w[:-1], error.sum()) / len(rows)
+        slope = np.append(np.bincount(at, error[row], len(chosen)) + 0.3 * w[:-1], error.sum()) / len(rows)
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope * slope
         w -= 0.1 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
     weights = np.zeros(PLACES + 1, np.float32)

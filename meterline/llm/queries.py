@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import decontaminate, packing, secret_scan, simhash, token_files
+from meterline.llm import (cotraining, decontaminate, license_scan, packing, secret_scan, simhash,
+                           token_files)
 from meterline.sources.tables import read_table, run_folder
 
 
@@ -50,3 +51,14 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
               for i, kind in enumerate(names[:-1])]
     return found.select("doc_id", *counts, F.sha2(secret_scan.span_list(known), 256).alias("base_sha256"),
                         secret_scan.span_list(secrets).alias("spans"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences whose notices each document carries."""
+    return license_scan.license_notices(_documents(spark, folder))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good and harmless, and whether to keep it."""
+    docs = _documents(spark, folder)
+    return cotraining.score(docs, cotraining.fit(spark, docs, read_table(spark, folder, "labels")))
