@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import (cotraining, decontaminate, license_scan, packing, secret_scan, simhash,
+from meterline.llm import (cotraining, cover_tree, decontaminate, license_scan, packing, secret_scan, simhash,
                            token_files)
 from meterline.sources.tables import read_table, run_folder
 
@@ -62,3 +62,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being good and harmless, and whether to keep it."""
     docs = _documents(spark, folder)
     return cotraining.score(docs, cotraining.fit(spark, docs, read_table(spark, folder, "labels")))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector the number of near-equal vectors of its label and the smallest id of its group."""
+    return cover_tree.near_vectors(spark, read_table(spark, folder, "embeddings"))
