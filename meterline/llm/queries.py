@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import (cotraining, cover_tree, decontaminate, license_scan, packing, secret_scan, simhash,
+from meterline.llm import (cotraining, cover_tree, decontaminate, language_model, license_scan, packing, secret_scan, simhash,
                            token_files)
 from meterline.sources.tables import read_table, run_folder
 
@@ -67,3 +67,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Per vector the number of near-equal vectors of its label and the smallest id of its group."""
     return cover_tree.near_vectors(spark, read_table(spark, folder, "embeddings"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under the language model, and under single word frequencies."""
+    return language_model.document_scores(spark, _documents(spark, folder))
