@@ -20,10 +20,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of SimHash near copies."""
-    groups = simhash.near_duplicates(spark, docs, shingle_words=3, max_bits=2)
+    """One document, that of the smallest id, of each group of SimHash near copies.
+
+    Of rows that share an id one stays; rows without an id all stay.
+    """
+    groups = staged(spark, simhash.near_duplicates(spark, docs, shingle_words=3, max_bits=2), "simhash_groups")
     copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    repeated = (groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("repeated_id")).count()
+                .where("count > 1").select("repeated_id"))
+    first = docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    again = docs["doc_id"] == repeated["repeated_id"]
+    return (first.join(repeated, again, "left_anti")
+            .union(docs.join(repeated, again, "left_semi").dropDuplicates(["doc_id"])))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

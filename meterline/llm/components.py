@@ -49,8 +49,8 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     no links give an empty result.
     """
     a, b = links.columns
-    now = (links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
-           .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).distinct())
+    now = (links.where(F.col(a) != F.col(b))
+           .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct())
     now = staged(spark, now, "links")
     before = None
     while True:

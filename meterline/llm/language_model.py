@@ -38,6 +38,7 @@ SWEEPS, KEPT_SWEEPS = 6, 3
 STRENGTH = 1.0
 END = np.uint64(ENDINGS)                                   # the end of a document, also the first word's context
 HELD_OUT_OF, SMOOTHING = 10, 0.1
+NO_ID = -2 ** 63                                           # stands for a null id inside a chunk
 
 
 class _EndingHashes(WordHashes):
@@ -75,8 +76,8 @@ def _chunks(docs: DataFrame) -> DataFrame:
 
         def done() -> pa.RecordBatch:
             lengths = np.array([len(t) for t in tokens], np.int32)
-            ids = np.array(names, np.int64)
-            trained = np.array([crc32(str(i).encode()) % HELD_OUT_OF != 0 for i in names])
+            ids = np.array([NO_ID if i is None else i for i in names], np.int64)
+            trained = np.array([i is None or crc32(str(i).encode()) % HELD_OUT_OF != 0 for i in names])
             words, places = np.unique(np.concatenate(tokens), return_inverse=True)
             counts = np.bincount(places, np.repeat(trained, lengths), len(words)).astype(np.int64)
             before = np.concatenate(([END], np.concatenate(tokens)[:-1]))
@@ -312,7 +313,7 @@ def document_scores(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Learns from the documents whose id, as text, has a CRC-32 that ten does not divide; the others are
     ``held_out``.  Words are parted by white space and lower-cased in A-Z; each document has one end token more.
     ``n_known`` counts tokens seen in training and ``train_tokens`` all training tokens.  A null text counts as
-    empty.  Rows with equal ids are scored each for itself; an empty table gives an empty result.
+    empty.  Rows with equal ids are scored each for itself, and rows without an id count as training documents; an empty table gives an empty result.
     """
     chunks = staged(spark, _chunks(docs), "token_chunks")
     tokens = chunks.agg(F.sum("n_tokens")).first()[0] or 0
@@ -328,5 +329,5 @@ def document_scores(spark: SparkSession, docs: DataFrame) -> DataFrame:
                .mapInArrow(_partial_scores, "chunk long, docs binary, sums binary, facts binary"))
     scores = (partial.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(
         _document_scores, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
-    return scores.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(trained or 0).cast("long").alias("train_tokens"),
+    return scores.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "held_out", "n_tokens", "n_known", F.lit(trained or 0).cast("long").alias("train_tokens"),
                          "base_score", "score")
