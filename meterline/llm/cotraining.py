@@ -19,14 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm.words import WordHashes
+from meterline.llm.words import word_hashes
 
 #: Features are hashed into this many places.
 PLACES = 1 << 20
 #: Letters of the word beginnings that the content view sees beside whole words.
 STEMS = (4, 6)
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
-_hashes = WordHashes()
 
 
 @dataclass(frozen=True)
@@ -47,14 +46,14 @@ def content_and_metadata(text: str | None, lang: str | None, source: str | None)
     n = max(len(tokens), 1)
     seen = {t.lower() for t in tokens}
     stems = {f"{t[:n]}-" for n in STEMS for t in seen if len(t) > n}
-    content = np.unique(_hashes.of([*seen, *stems]) & np.uint64(PLACES - 1)).astype(np.int32)
+    content = np.unique(word_hashes.of([*seen, *stems]) & np.uint64(PLACES - 1)).astype(np.int32)
     words = sum(map(str.isalnum, tokens))
     size = int(np.log2(len(text) + 1))
     distinct = round(10 * len(seen) / n)
     facts = (f"lang {lang}", f"source {source}", f"size {size}", f"distinct {distinct} at {size // 2}",
              f"signs {round(20 * (n - words) / n)}", f"capitals {round(10 * sum(map(str.isupper, tokens)) / n)}",
              f"letters in a word {round(len(text) / n)}", f"line {int(np.log2(len(text) / (text.count(chr(10)) + 1) + 1))}")
-    return content, np.unique(_hashes.of(list(facts)) & np.uint64(PLACES - 1)).astype(np.int32)
+    return content, np.unique(word_hashes.of(list(facts)) & np.uint64(PLACES - 1)).astype(np.int32)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.staging import map_batches, staged
-from meterline.llm.words import WordHashes, run_hashes
+from meterline.llm.words import run_hashes, word_hashes
 
 SEED_WORDS = 5
 #: Bits of the bitmap (4 MB), whatever the size of the benchmark; false hits fall out in the join.
@@ -30,7 +30,6 @@ FILTER_BITS = 1 << 25
 RARE_FACTOR = 8
 MATCH, MISMATCH, GAP = 1.0, -0.25, -0.25
 _WORD = re.compile(r"\w+")
-_hashes = WordHashes()
 
 
 def words_of(text: str | None) -> list[str]:
@@ -55,7 +54,7 @@ def _item_runs(items: DataFrame) -> DataFrame:
     def runs(batch: pa.RecordBatch) -> dict:
         found = [words_of(t) for t in batch.column(1).to_pylist()]
         return {"item_id": batch.column(0), "item_words": found,
-                "runs": [np.unique(run_hashes(_hashes.of(w), SEED_WORDS)).view(np.int64) for w in found]}
+                "runs": [np.unique(run_hashes(word_hashes.of(w), SEED_WORDS)).view(np.int64) for w in found]}
 
     return map_batches(items, runs, "item_id long, item_words array<string>, runs array<long>")
 
@@ -78,7 +77,7 @@ def _passages(docs: DataFrame, bitmap: np.ndarray, reach: int) -> DataFrame:
             out: dict[str, list] = {"doc_id": [], "first_word": [], "words": [], "runs": []}
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 words = words_of(text.as_py())
-                runs = run_hashes(_hashes.of(words), SEED_WORDS)
+                runs = run_hashes(word_hashes.of(words), SEED_WORDS)
                 slot = runs & np.uint64(FILTER_BITS - 1)
                 hits = np.flatnonzero(held[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
                 for group in np.split(hits, np.flatnonzero(np.diff(hits) > reach) + 1) if len(hits) else ():
@@ -123,7 +122,7 @@ def leaked_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
         doc_ids, item_ids, firsts, words, item_words = (c.to_pylist() for c in batch.columns)
         scores, ends = [], []
         for passage, item in zip(words, item_words, strict=True):
-            score, end = local_alignment(_hashes.of(passage), _hashes.of(item))
+            score, end = local_alignment(word_hashes.of(passage), word_hashes.of(item))
             scores.append(score / len(item))
             ends.append(end)
         return {"doc_id": doc_ids, "item_id": item_ids, "similarity": scores,

@@ -15,8 +15,8 @@ import re
 import numpy as np
 
 VOCABULARY = "byte_bpe_50k.json"
-#: Pieces remembered by a worker before it starts afresh (about 100 bytes each).
-REMEMBERED = 1_000_000
+#: Pieces remembered by a worker before it starts afresh (about 200 bytes each).
+REMEMBERED = 200_000
 _L = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
 _N = "0-9²³¹¼½¾"
 _OTHER_TEXT = re.compile(r"[^\t\n\r\x20-\x7e¡-¬®-ɏ]")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Words remembered by a worker before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -23,6 +23,10 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+#: One memory for all operators that a worker runs.
+word_hashes = WordHashes()
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finishing step of SplitMix64)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
