@@ -78,8 +78,12 @@ def prior_max_by_landing(raw: DataFrame, column: str = q.PICKUP, landed: str = "
     # The per-instant summary feeds all three levels; it is computed once and
     # written to the shared checkpoint folder instead of rescanning the raw table.
     shared_folder(raw.sparkSession)
+    # Seconds must rise with the landing time on days when clocks change, too.
+    at = F.col(landed)
+    second = (F.unix_timestamp(at) if dict(raw.dtypes)[landed] == "timestamp"
+              else F.hour(at) * 3600 + F.minute(at) * 60 + F.second(at))
     per_instant = (raw.groupBy(landed).agg(F.max(column).alias("m"))
-                   .withColumn("_sec", F.date_trunc("second", landed))
+                   .withColumn("_sec", second)
                    .withColumn("_day", F.to_date(landed))
                    .checkpoint())
     per_sec = per_instant.groupBy("_day", "_sec").agg(F.max("m").alias("ms"))
@@ -89,7 +93,7 @@ def prior_max_by_landing(raw: DataFrame, column: str = q.PICKUP, landed: str = "
     sec_prior = per_sec.select("_day", "_sec",
                                F.max("ms").over(before.partitionBy("_day").orderBy("_sec")).alias("p_sec"))
     inst_prior = per_instant.select(landed, "_day", "_sec",
-                                    F.max("m").over(before.partitionBy("_sec").orderBy(landed)).alias("p_in"))
+                                    F.max("m").over(before.partitionBy("_day", "_sec").orderBy(landed)).alias("p_in"))
     return (inst_prior.join(sec_prior, ["_day", "_sec"]).join(day_prior, "_day")
             .select(landed, F.greatest("p_day", "p_sec", "p_in").alias("prior_max")))
 

@@ -22,10 +22,11 @@ DERIVED_COLUMNS: tuple[str, ...] = (
 )
 
 
-# Columns the rules and derived columns read, with their raw types.  A landed
+# Measures the rules and derived columns read, with their raw types.  A landed
 # file may lack some of them; such a column counts as all null while cleaning.
+# A table without pickup or dropoff times cannot be cleaned and raises an error.
 RULE_INPUTS: dict[str, str] = {
-    q.PICKUP: "timestamp", q.DROPOFF: "timestamp", "passenger_count": "bigint",
+    "passenger_count": "bigint",
     **{c: "double" for c in q.POSITIVE_COLUMNS + q.NON_NEGATIVE_COLUMNS},
 }
 
@@ -37,7 +38,8 @@ def _absent_as_null(step: Callable[[DataFrame], DataFrame]) -> Callable[[DataFra
     plans exactly as before and an incomplete one needs no extra pass.
     """
     def run(df: DataFrame) -> DataFrame:
-        absent = {c: t for c, t in RULE_INPUTS.items() if c not in df.columns}
+        present = {c.lower() for c in df.columns}         # Spark resolves names without regard to case
+        absent = {c: t for c, t in RULE_INPUTS.items() if c.lower() not in present}
         if not absent:
             return step(df)
         filled = df.withColumns({c: F.lit(None).cast(t) for c, t in absent.items()})

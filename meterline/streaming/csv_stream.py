@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterline.operators import ingest
-from meterline.sources.landing import LandingFile, is_top_level_csv
+from meterline.sources.landing import LandingFile, qualified
 
 BATCH_COLUMN = "batch_id"
 _BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -30,18 +30,14 @@ _BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, conten
 KEEP_FILES_FOR = "36500d"
 
 
-def _relative(folder: str, path: str) -> str:
-    root = folder.rstrip("/")
-    for prefix in (root, "file:" + root, "file://" + root):
-        if path.startswith(prefix + "/"):
-            return path[len(prefix) + 1:]
-    return path.rsplit("/", 1)[-1]
-
-
 def landed_paths(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of the paths of ``.csv`` files as they land directly in ``folder``."""
+    """Stream of the paths of ``.csv`` files as they land in ``folder`` or below it.
+
+    The recursive look-up keeps a ``key=value`` subfolder from turning the folder into a partitioned
+    table, which would hide its own files.  Spark's streams never see names that start with ``_`` or ``.``.
+    """
     reader = (spark.readStream.format("binaryFile").schema(_BINARY_SCHEMA)
-              .option("pathGlobFilter", "*.csv")
+              .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True)
               .option("maxFileAge", KEEP_FILES_FOR))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -55,16 +51,13 @@ def batch_part(raw_path: str, batch_id: int) -> str:
 def start_csv_stream(spark: SparkSession, folder: str, raw_path: str, checkpoint: str,
                      max_files_per_trigger: int | None = None,
                      available_now: bool = True) -> StreamingQuery:
-    """Start loading newly landed CSV files of ``folder`` into the raw table at ``raw_path``."""
+    """Start loading CSV files that land directly in ``folder`` into the raw table at ``raw_path``."""
+    root = qualified(spark, folder)
 
     def load_batch(paths: DataFrame, batch_id: int) -> None:
         # One row per landed file: the list is bounded by the files per trigger.
-        found = sorted(r["path"] for r in paths.collect())
-        files = []
-        for p in found:
-            rel = _relative(folder, p)
-            if is_top_level_csv(rel):
-                files.append(LandingFile(p, rel, rel.rsplit("/", 1)[-1]))
+        found = sorted(r["path"].rpartition("/") for r in paths.collect())
+        files = [LandingFile(f"{parent}/{name}", name, name) for parent, _, name in found if parent == root]
         rows = ingest.read_landing(spark, ingest.with_headers(spark, files)) if files else None
         if rows is not None:
             rows.write.mode("overwrite").parquet(batch_part(raw_path, batch_id))
