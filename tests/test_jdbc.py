@@ -1,5 +1,6 @@
 """JDBC targets on an embedded in-process database: replace, append, sliced reads and pushdown."""
 
+import pytest
 from __future__ import annotations
 
 import datetime as dt
@@ -41,3 +42,21 @@ def test_mark_filter_reaches_the_database(spark):
     plan = inc._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThan(tpep_pickup_datetime" in plan
     assert sorted(r.trip_id for r in inc.collect()) == [3, 3, 40]
+
+
+def test_times_keep_their_reading_or_are_refused(spark):
+    table = derby_table(spark, "zones", "TIMES")
+    df = spark.sql("SELECT TIMESTAMP '2015-11-01 05:13:27' AS t")
+    zones, before = spark.sparkContext._jvm.java.util.TimeZone, spark.conf.get("spark.sql.session.timeZone")
+    own = zones.getDefault()
+    try:
+        zones.setDefault(zones.getTimeZone("UTC"))
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        table.replace(spark.sql("SELECT TIMESTAMP '2015-11-01 05:13:27' AS t"))
+        assert table.read().selectExpr("string(t)").first()[0] == "2015-11-01 05:13:27"
+        zones.setDefault(zones.getTimeZone("America/New_York"))
+        with pytest.raises(RuntimeError, match="user.timezone"):
+            table.replace(df)
+    finally:
+        zones.setDefault(own)
+        spark.conf.set("spark.sql.session.timeZone", before)
