@@ -1,10 +1,10 @@
 """JDBC targets on an embedded in-process database: replace, append, sliced reads and pushdown."""
 
-import pytest
 from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterline.operators.marks import ts_literal
