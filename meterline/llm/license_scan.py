@@ -42,8 +42,12 @@ def _normal(text: Column) -> Column:
 
 
 def _bigrams(words: Column) -> Column:
-    first = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.array_distinct(F.transform(first, lambda w, i: F.concat(w, F.lit(" "), F.get(words, i + 1))))
+    """Distinct pairs of neighbouring words; the array around ``words`` has them split once, not once per pair."""
+    def pairs(own: Column) -> Column:
+        first = F.slice(own, 1, F.greatest(F.size(own) - 1, F.lit(0)))
+        return F.transform(first, lambda w, i: F.concat(w, F.lit(" "), F.get(own, i + 1)))
+
+    return F.array_distinct(F.flatten(F.transform(F.array(words), pairs)))
 
 
 def _template_bigrams(text: str) -> list[str]:
