@@ -72,7 +72,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("ids_in_part"))
     before = sizes.select("part", F.coalesce(F.sum("ids_in_part").over(
         Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("ids_before"))
-    return (files.join(before, "part")
+    return (files.join(F.broadcast(before), "part")        # one row per file
             .select("doc_id", (F.col("ids_before") + F.col("file_start")).alias("start"),
                     F.col("n_tokens").cast("long").alias("n_tokens"), "ids"))
 
