@@ -3,17 +3,20 @@
 1. Runs of five words of the benchmark set bits in a bitmap of fixed size, which every task gets.
    Documents are read once; a run of words whose bit is set marks a passage, which is kept with as many
    words on both sides as the longest item has.
-2. The marked runs are joined to the items' runs.  Only an item's rare runs count as seeds: those found in
-   few more passages than its own rarest ones, so a stock phrase inside an item pairs it with nothing,
-   while an item copied into thousands of documents keeps all its seeds.
-3. Each passage and item paired by a seed are aligned by the Smith-Waterman method over words.  The
-   similarity is the best local score over the item's length.
+2. Each distinct passage is paired with the items that share a run with it, however many documents hold the
+   passage.  A run that many items share, such as a stock phrase, pairs a passage only with those items of which
+   it also has a rare word.  No match is lost: a passage as similar as asked lacks few of an item's words, so it
+   has one of any few more than that.
+3. Each pair with enough words in common is aligned by the Smith-Waterman method over words.  The similarity is
+   the best local score over the item's length.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +29,8 @@ from meterline.llm.words import run_hashes, word_hashes
 SEED_WORDS = 5
 #: Bits of the bitmap (4 MB), whatever the size of the benchmark; false hits fall out in the join.
 FILTER_BITS = 1 << 25
-#: A run found this many times as often as an item's rare ones is no seed of it.
-RARE_FACTOR = 8
+#: A run that more items share pairs them with a passage only together with a rare word.
+SHARED_BY = 8
 MATCH, MISMATCH, GAP = 1.0, -0.25, -0.25
 _WORD = re.compile(r"\w+")
 
@@ -52,11 +55,11 @@ def local_alignment(passage: np.ndarray, item: np.ndarray) -> tuple[float, int]:
 
 def _item_runs(items: DataFrame) -> DataFrame:
     def runs(batch: pa.RecordBatch) -> dict:
-        found = [words_of(t) for t in batch.column(1).to_pylist()]
-        return {"item_id": batch.column(0), "item_words": found,
-                "runs": [np.unique(run_hashes(word_hashes.of(w), SEED_WORDS)).view(np.int64) for w in found]}
+        found = [word_hashes.of(words_of(t)) for t in batch.column(1).to_pylist()]
+        return {"item_id": batch.column(0), "item_words": [w.view(np.int64) for w in found],
+                "runs": [np.unique(run_hashes(w, SEED_WORDS)).view(np.int64) for w in found]}
 
-    return map_batches(items, runs, "item_id long, item_words array<string>, runs array<long>")
+    return map_batches(items, runs, "item_id long, item_words array<long>, runs array<long>")
 
 
 def _bitmap(runs: DataFrame) -> np.ndarray:
@@ -74,24 +77,47 @@ def _passages(docs: DataFrame, bitmap: np.ndarray, reach: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = sent.value
         for batch in batches:
-            out: dict[str, list] = {"doc_id": [], "first_word": [], "words": [], "runs": []}
+            out: dict[str, list] = {"doc_id": [], "first_word": [], "passage": [], "words": [], "runs": []}
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                words = words_of(text.as_py())
-                runs = run_hashes(word_hashes.of(words), SEED_WORDS)
+                words = word_hashes.of(words_of(text.as_py()))
+                runs = run_hashes(words, SEED_WORDS)
                 slot = runs & np.uint64(FILTER_BITS - 1)
                 hits = np.flatnonzero(held[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
                 for group in np.split(hits, np.flatnonzero(np.diff(hits) > reach) + 1) if len(hits) else ():
                     first = max(int(group[0]) - reach, 0)
                     out["doc_id"].append(doc_id)
                     out["first_word"].append(first)
-                    out["words"].append(words[first:int(group[-1]) + SEED_WORDS + reach])
+                    own = words[first:int(group[-1]) + SEED_WORDS + reach]
+                    out["passage"].append(blake2b(own.tobytes(), digest_size=16).digest())
+                    out["words"].append(own.view(np.int64))
                     out["runs"].append(np.unique(runs[group]).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(out["doc_id"], pa.int64()), pa.array(out["first_word"], pa.int64()),
-                 pa.array(out["words"], pa.list_(pa.string())), pa.array(out["runs"], pa.list_(pa.int64()))],
+                 pa.array(out["passage"], pa.binary()), pa.array(out["words"], pa.list_(pa.int64())),
+                 pa.array(out["runs"], pa.list_(pa.int64()))],
                 names=list(out))
 
-    return docs.mapInArrow(run, "doc_id long, first_word long, words array<string>, runs array<long>")
+    return docs.mapInArrow(
+        run, "doc_id long, first_word long, passage binary, words array<long>, runs array<long>")
+
+
+def _pairs(passages: DataFrame, items: DataFrame, item_runs: DataFrame, least_similarity: float) -> DataFrame:
+    """(passage, item_id): all pairs with a run in common that can be as similar as ``least_similarity``."""
+    held = item_runs.join(item_runs.groupBy("run").agg(F.count(F.lit(1)).alias("items")), "run")
+    own = held.where(F.col("items") <= SHARED_BY).select("run", "item_id")
+    shared = held.where(F.col("items") > SHARED_BY).select("run", "item_id")
+    pairs = passages.select("passage", F.explode("runs").alias("run")).join(own, "run").select("passage", "item_id")
+
+    words = items.select("item_id", "item_words", F.explode("item_words").alias("word"))
+    usual = words.groupBy("word").agg(F.count_distinct("item_id").alias("items"))
+    lacking = F.floor((1 - least_similarity) * F.size("item_words") + 1e-9).cast("int")
+    rare = (words.join(usual, "word").groupBy("item_id", "item_words")
+            .agg(F.sort_array(F.collect_list(F.struct("items", "word"))).alias("by_use"))
+            .select("item_id", F.explode(F.slice("by_use", F.lit(1), lacking + 1)["word"]).alias("word")).distinct())
+    marked = (passages.select("passage", "words", F.explode("runs").alias("run"))
+              .join(shared.select("run").distinct(), "run", "left_semi")
+              .select("passage", "run", F.explode(F.array_distinct("words")).alias("word")))
+    return pairs.union(marked.join(shared.join(rare, "item_id"), ["run", "word"]).select("passage", "item_id")).distinct()
 
 
 def leaked_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
@@ -109,28 +135,29 @@ def leaked_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     passages = staged(spark, _passages(texts, _bitmap(item_runs), max(reach, 1)), "marked_passages")
 
-    found = passages.select("doc_id", "first_word", F.explode("runs").alias("run"))
-    counted = item_runs.join(found.groupBy("run").agg(F.count(F.lit(1)).alias("passages")), "run")
-    usual = counted.groupBy("item_id").agg(F.percentile_approx("passages", 0.25).alias("rare"))
-    seeds = counted.join(usual, "item_id").where(F.col("passages") <= RARE_FACTOR * F.col("rare"))
-    pairs = found.join(seeds.select("run", "item_id"), "run").select("doc_id", "first_word", "item_id").distinct()
     texts = items.select("item_id", "item_words").distinct()
-    aligned = (pairs.join(passages.select("doc_id", "first_word", "words"), ["doc_id", "first_word"])
-               .join(texts, "item_id").select("doc_id", "item_id", "first_word", "words", "item_words"))
+    paired = (_pairs(passages, texts, item_runs, least_similarity)
+              .join(passages.select("passage", "words").dropDuplicates(["passage"]), "passage")
+              .join(texts, "item_id").select("passage", "item_id", "words", "item_words"))
 
     def align(batch: pa.RecordBatch) -> dict:
-        doc_ids, item_ids, firsts, words, item_words = (c.to_pylist() for c in batch.columns)
-        scores, ends = [], []
-        for passage, item in zip(words, item_words, strict=True):
-            score, end = local_alignment(word_hashes.of(passage), word_hashes.of(item))
-            scores.append(score / len(item))
-            ends.append(end)
-        return {"doc_id": doc_ids, "item_id": item_ids, "similarity": scores,
-                "end_word": [f + e for f, e in zip(firsts, ends, strict=True)]}
-
-    scored = map_batches(aligned, align, "doc_id long, item_id long, similarity double, end_word long")
+        out: dict[str, list] = {"passage": [], "item_id": [], "similarity": [], "end": []}
+        passage_ids, item_ids = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+        for i, (passage, item) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
+            words, wanted = passage.values.to_numpy(), item.values.to_numpy()
+            if np.isin(wanted, words).sum() < math.floor(least_similarity * len(wanted)):
+                continue                                       # the score is at most the number of words found
+            score, end = local_alignment(words, wanted)
+            for name, value in zip(out, (passage_ids[i], item_ids[i], score / len(wanted), end), strict=True):
+                out[name].append(value)
+        return out
+
+    scored = (map_batches(paired, align, "passage binary, item_id long, similarity double, end long")
+              .where(F.col("similarity") >= least_similarity)
+              .join(passages.select("doc_id", "first_word", "passage"), "passage")
+              .withColumn("end_word", F.col("first_word") + F.col("end")))
     best = F.max(F.struct("similarity", (-F.col("end_word")).alias("before")))
-    return (scored.where(F.col("similarity") >= least_similarity).groupBy("doc_id", "item_id").agg(best.alias("b"))
+    return (scored.groupBy("doc_id", "item_id").agg(best.alias("b"))
             .select("doc_id", "item_id", "b.similarity", (-F.col("b.before")).alias("end_word")))
 
 
