@@ -92,13 +92,13 @@ def _passages(docs: DataFrame, bitmap: np.ndarray, reach: int) -> DataFrame:
                     out["words"].append(own.view(np.int64))
                     out["runs"].append(np.unique(runs[group]).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(out["doc_id"], pa.int64()), pa.array(out["first_word"], pa.int64()),
+                [pa.array(out["doc_id"], batch.schema.field(0).type), pa.array(out["first_word"], pa.int64()),
                  pa.array(out["passage"], pa.binary()), pa.array(out["words"], pa.list_(pa.int64())),
                  pa.array(out["runs"], pa.list_(pa.int64()))],
                 names=list(out))
 
     return docs.mapInArrow(
-        run, "doc_id long, first_word long, passage binary, words array<long>, runs array<long>")
+        run, f"doc_id {dict(docs.dtypes)['doc_id']}, first_word long, passage binary, words array<long>, runs array<long>")
 
 
 def _pairs(passages: DataFrame, items: DataFrame, item_runs: DataFrame, least_similarity: float) -> DataFrame:
@@ -128,12 +128,16 @@ def leaked_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
     not count.  Null texts count as empty; items of fewer than five words are too short to tell and match
     nothing.  Repeated rows give one result per pair of ids.  Empty tables give an empty result.
     """
+    return _leaked(spark, docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), benchmark,
+                   least_similarity)
+
+
+def _leaked(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, least_similarity: float) -> DataFrame:
     items = staged(spark, _item_runs(benchmark.select(
         F.col("item_id").cast("long"), F.col("text").cast("string"))), "benchmark_runs")
     item_runs = items.select("item_id", F.explode("runs").alias("run")).distinct()
     reach = items.agg(F.max(F.size("item_words"))).first()[0] or 0
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    passages = staged(spark, _passages(texts, _bitmap(item_runs), max(reach, 1)), "marked_passages")
+    passages = staged(spark, _passages(docs, _bitmap(item_runs), max(reach, 1)), "marked_passages")
 
     texts = items.select("item_id", "item_words").distinct()
     paired = (_pairs(passages, texts, item_runs, least_similarity)
@@ -161,8 +165,12 @@ def leaked_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
             .select("doc_id", "item_id", "b.similarity", (-F.col("b.before")).alias("end_word")))
 
 
-def without_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    leaked = staged(spark, leaked_items(spark, docs, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct(),
-                    "leaked_ids")
-    return docs.join(leaked, docs["doc_id"] == leaked["leaked_id"], "left_anti")
+def without_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, least_similarity: float = 0.8) -> DataFrame:
+    """The documents that hold no benchmark item, with all their columns.
+
+    Rows are told apart by their texts, so that null and repeated ids do no harm.
+    """
+    text = F.md5(docs["text"].cast("binary"))
+    found = _leaked(spark, docs.select(text.alias("doc_id"), docs["text"].cast("string")), benchmark, least_similarity)
+    leaked = staged(spark, found.select(F.col("doc_id").alias("leaked_text")).distinct(), "leaked_texts")
+    return docs.join(leaked, text == leaked["leaked_text"], "left_anti")
