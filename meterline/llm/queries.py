@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import (cotraining, cover_tree, decontaminate, language_model, license_scan, packing, secret_scan, simhash,
-                           token_files)
+from meterline.llm import (cotraining, cover_tree, decontaminate, language_model, license_scan, packing, page_text, phrases,
+                           secret_scan, simhash, token_files)
 from meterline.sources.tables import read_table, run_folder
 
 
@@ -72,3 +72,14 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under the language model, and under single word frequencies."""
     return language_model.document_scores(spark, _documents(spark, folder))
+
+
+def mined_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most."""
+    return phrases.collocations(spark, _documents(spark, folder))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, folder, "pages")
+    return page_text.extract(pages, page_text.fit(pages))
