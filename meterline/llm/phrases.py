@@ -280,6 +280,6 @@ def collocations(spark: SparkSession, docs: DataFrame, least: int = 30, containe
     kept = scored.join(longer, ["lang", "phrase"], "left").where(
         F.col("longer").isNull() | (100 * F.col("longer") < contained * F.col("a")))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    ranked = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = counts.where("words = 0").select("lang", F.col("f").alias("n"))
-    return ranked.join(F.broadcast(totals), "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return ranked.join(F.broadcast(totals), "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
