@@ -14,7 +14,7 @@ from meterline.functions import quality as q
 from meterline.operators.clean import VALID_TRIP_SQL
 from meterline.operators.loads import after_mark
 from meterline.operators.marks import (HAS_START_MARK_SQL, START_MARK_SQL, START_MARK_TIME_SQL,
-                                        StartMark, ts_literal)
+                                        TRIP_MARK, StartMark, ts_literal)
 from meterline.sources.tables import shared_folder
 
 
@@ -211,3 +211,36 @@ SELECT source_file, count(*) AS rows,
        count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) AS null_pickups
 FROM taxi_trips JOIN prior USING (loaded_at) GROUP BY source_file
 """
+
+
+MARK_LAG_SQL = """
+WITH days AS (SELECT CAST(loaded_at AS DATE) AS landing_date, max(tpep_pickup_datetime) AS latest_pickup FROM taxi_trips GROUP BY 1),
+held AS (
+  SELECT landing_date, latest_pickup,
+         (SELECT struct_pack(v := value) FROM load_marks WHERE committed AND name = 'trip_pickup_mark'
+          AND recorded_at < landing_date + INTERVAL 1 DAY ORDER BY load_id DESC LIMIT 1).v AS mark
+  FROM days)
+SELECT *, CAST(floor(epoch(mark)) - floor(epoch(latest_pickup)) AS BIGINT) AS lag_seconds FROM held
+"""
+
+
+def mark_lag_by_day(raw: DataFrame, marks: DataFrame, name: str = TRIP_MARK, column: str = q.PICKUP,
+                    landed: str = "loaded_at") -> DataFrame:
+    """Per landing date: the latest pickup that landed, the mark that held at the day's end, and how far it is ahead.
+
+    The mark is that of the committed record with the highest ``load_id`` among those made before the next midnight;
+    if that record has no value, neither has the day.  Days and records are put in one order of time, in which a running
+    maximum carries the latest record along: one row a day and one a run, whatever the size of ``raw``.
+    """
+    day = F.to_date(landed).alias("landing_date")
+    days = raw.groupBy(day).agg(F.max(column).alias("latest_pickup"))
+    no_record = F.lit(None).cast("struct<load_id: bigint, value: timestamp_ntz>")
+    ends = days.select(F.date_add("landing_date", 1).cast("timestamp_ntz").alias("at"), F.lit(0).alias("kind"),
+                       "landing_date", "latest_pickup", no_record.alias("record"))
+    made = (marks.where(F.col("committed") & (F.col("name") == F.lit(name)))
+            .select(F.col("recorded_at").alias("at"), F.lit(1).alias("kind"), F.lit(None).cast("date").alias("landing_date"),
+                    F.lit(None).cast("timestamp_ntz").alias("latest_pickup"), F.struct("load_id", "value").alias("record")))
+    held = F.max("record").over(Window.orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    lag = F.unix_timestamp("mark") - F.unix_timestamp("latest_pickup")
+    return (ends.unionAll(made).withColumn("mark", held["value"]).where("kind = 0")
+            .select("landing_date", "latest_pickup", "mark", lag.alias("lag_seconds")))

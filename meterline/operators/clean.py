@@ -79,6 +79,11 @@ def clean_trips(df: DataFrame) -> DataFrame:
     return df.transform(filter_valid).transform(add_trip_features)
 
 
+def one_per_trip(trips: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each ``trip_id`` once; a record delivered again is an exact copy of the first."""
+    return trips.select("trip_id", *columns).dropDuplicates(["trip_id"])
+
+
 @_absent_as_null
 def rejected_trips(df: DataFrame) -> DataFrame:
     """Rows the cleaning rules drop, with the names of the rules each one fails."""

@@ -47,6 +47,11 @@ def landed_counts(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.ingest_counts(spark, files, rows)
 
 
+def landing_load_audit(spark: SparkSession, folder: str, raw: DataFrame) -> DataFrame:
+    """Which top-level CSV files were never loaded into ``raw``, loaded in part, or loaded more than once."""
+    return ingest.load_audit(landed_counts(spark, folder), raw)
+
+
 def file_select(spark: SparkSession, folder: str) -> DataFrame:
     """Every path under the folder with the selection modes that read it."""
     paths = spark.createDataFrame([(f.relative,) for f in list_files(spark, folder)], "file_name string")

@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.operators import clean, reports
+from meterline.operators import arrivals, clean, demand, durations, reports
 from meterline.sources.tables import read_table, replace_table, run_folder
 
 RAW_TRIPS = "taxi_trips"
@@ -86,3 +86,23 @@ def raw_clean_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def zone_trip_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.zone_trip_report(raw_trips(spark, base_dir))
+
+
+def peak_trips_in_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    return demand.peak_trips_in_progress(clean_trip_rows(spark, base_dir))
+
+
+def zone_hourly_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    return demand.zone_hourly_demand(clean_trip_rows(spark, base_dir))
+
+
+def unusual_trip_durations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return durations.unusual_trip_durations(clean_trip_rows(spark, base_dir))
+
+
+def trip_duration_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return durations.predicted_durations(clean_trip_rows(spark, base_dir))
+
+
+def mark_lag_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return arrivals.mark_lag_by_day(raw_trips(spark, base_dir), read_table(spark, base_dir, LOAD_MARKS))

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 
-def duck(base_dir: str, sql: str, tables=("taxi_trips", "trip_csv_lines", "load_marks")):
+def duck(base_dir: str, sql: str, tables=("taxi_trips", "trip_csv_lines", "load_marks", "documents", "embeddings")):
     con = duckdb.connect()
     for t in tables:
         path = os.path.join(base_dir, f"{t}.parquet")

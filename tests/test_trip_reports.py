@@ -2,7 +2,7 @@
 
 import pytest
 
-from meterline.operators import clean, reports
+from meterline.operators import arrivals, clean, demand, durations, reports
 from meterline.plans import trip_queries as tq
 from tests.compare import assert_same_rows, duck
 
@@ -20,6 +20,10 @@ CASES = [
     (tq.dedup_raw_trips, reports.DEDUP_TRIPS_SQL),
     (tq.raw_clean_reconciliation, reports.RAW_CLEAN_RECONCILIATION_SQL),
     (tq.zone_trip_report, reports.ZONE_TRIP_REPORT_SQL),
+    (tq.peak_trips_in_progress, demand.PEAK_TRIPS_SQL),
+    (tq.zone_hourly_demand, demand.ZONE_HOURLY_DEMAND_SQL),
+    (tq.unusual_trip_durations, durations.UNUSUAL_DURATIONS_SQL),
+    (tq.mark_lag_by_day, arrivals.MARK_LAG_SQL),
 ]
 
 
