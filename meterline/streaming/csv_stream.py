@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterline.operators import ingest
-from meterline.sources.landing import LandingFile, qualified
+from meterline.sources.landing import LandingFile, list_files, qualified, select_files
+from meterline.sources.tables import table_exists
 
 BATCH_COLUMN = "batch_id"
 _BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -34,7 +35,8 @@ def landed_paths(spark: SparkSession, folder: str, max_files_per_trigger: int |
     """Stream of the paths of ``.csv`` files as they land in ``folder`` or below it.
 
     The recursive look-up keeps a ``key=value`` subfolder from turning the folder into a partitioned
-    table, which would hide its own files.  Spark's streams never see names that start with ``_`` or ``.``.
+    table, which would hide its own files.  Spark's streams never see names that start with ``_`` or ``.``;
+    ``hidden_files`` finds those.
     """
     reader = (spark.readStream.format("binaryFile").schema(_BINARY_SCHEMA)
               .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True)
@@ -44,6 +46,20 @@ def landed_paths(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return reader.load(folder).select("path")
 
 
+def hidden_files(spark: SparkSession, folder: str, raw_path: str, batch_id: int) -> list[LandingFile]:
+    """Landed ``.csv`` files whose names Spark's stream passes over and that no other batch has loaded.
+
+    They are rare, so the raw table is only asked about them if the folder holds any.
+    """
+    found = [f for f in select_files(list_files(spark, folder, recursive=False)) if f.name.startswith(("_", "."))]
+    if not found or not table_exists(spark, raw_path):
+        return found
+    table = spark.read.option("mergeSchema", True).parquet(raw_path)
+    others = table.where((F.col(BATCH_COLUMN) != batch_id) & F.col(ingest.SOURCE_FILE).isin([f.name for f in found]))
+    loaded = {r[0] for r in others.select(ingest.SOURCE_FILE).distinct().collect()}
+    return [f for f in found if f.name not in loaded]
+
+
 def batch_part(raw_path: str, batch_id: int) -> str:
     return os.path.join(raw_path, f"{BATCH_COLUMN}={batch_id}")
 
@@ -51,13 +67,17 @@ def batch_part(raw_path: str, batch_id: int) -> str:
 def start_csv_stream(spark: SparkSession, folder: str, raw_path: str, checkpoint: str,
                      max_files_per_trigger: int | None = None,
                      available_now: bool = True) -> StreamingQuery:
-    """Start loading CSV files that land directly in ``folder`` into the raw table at ``raw_path``."""
+    """Start loading CSV files that land directly in ``folder`` into the raw table at ``raw_path``.
+
+    A file whose name starts with ``_`` or ``.`` starts no batch itself; it is loaded with the next file that does.
+    """
     root = qualified(spark, folder)
 
     def load_batch(paths: DataFrame, batch_id: int) -> None:
         # One row per landed file: the list is bounded by the files per trigger.
         found = sorted(r["path"].rpartition("/") for r in paths.collect())
         files = [LandingFile(f"{parent}/{name}", name, name) for parent, _, name in found if parent == root]
+        files += hidden_files(spark, folder, raw_path, batch_id)
         rows = ingest.read_landing(spark, ingest.with_headers(spark, files)) if files else None
         if rows is not None:
             rows.write.mode("overwrite").parquet(batch_part(raw_path, batch_id))

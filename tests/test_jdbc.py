@@ -44,8 +44,9 @@ def test_mark_filter_reaches_the_database(spark):
     assert sorted(r.trip_id for r in inc.collect()) == [3, 3, 40]
 
 
-def test_times_keep_their_reading_or_are_refused(spark):
-    table = derby_table(spark, "zones", "TIMES")
+@pytest.mark.parametrize("zone", ["America/New_York", "Europe/Moscow", "America/Sao_Paulo"])
+def test_times_keep_their_reading_or_are_refused(spark, zone):
+    table = derby_table(spark, "zones" + zone[-3:], "TIMES")
     df = spark.sql("SELECT TIMESTAMP '2015-11-01 05:13:27' AS t")
     zones, before = spark.sparkContext._jvm.java.util.TimeZone, spark.conf.get("spark.sql.session.timeZone")
     own = zones.getDefault()
@@ -54,7 +55,7 @@ def test_times_keep_their_reading_or_are_refused(spark):
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
         table.replace(spark.sql("SELECT TIMESTAMP '2015-11-01 05:13:27' AS t"))
         assert table.read().selectExpr("string(t)").first()[0] == "2015-11-01 05:13:27"
-        zones.setDefault(zones.getTimeZone("America/New_York"))
+        zones.setDefault(zones.getTimeZone(zone))
         with pytest.raises(RuntimeError, match="user.timezone"):
             table.replace(df)
     finally:

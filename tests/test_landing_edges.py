@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from meterline.operators import arrivals, clean, ingest
+from meterline.plans import ingest_jobs
 from meterline.sources.landing import list_files, select_files
 from meterline.sources.sinks import LoadPartitionedParquet
 from meterline.sources.tables import read_table
@@ -42,6 +43,49 @@ def test_quoted_fields(spark, scratch):
     assert [(r.store_and_fwd_flag, r.fare_amount) for r in rows] == [('say "x" y', 5.0), ("N\\", 6.0)]
 
 
+def test_header_names_with_commas_and_repeated_names(spark, scratch):
+    write(f"{scratch}/in", {
+        "a.csv": '"note, free",VendorID,RateCodeID,RatecodeID,fare_amount,Fare_Amount,,source_file\nhi,1,2,3,4,5,6,7',
+        "b.csv": f"{HEAD}\n9,N,8"})
+    files = ingest.with_headers(spark, select_files(list_files(spark, f"{scratch}/in")))
+    assert ingest.ingest_csv(spark, [f.file for f in files], f"{scratch}/raw")
+    row = spark.read.parquet(f"{scratch}/raw").where("VendorID = 1").first().asDict()
+    assert {k: v for k, v in row.items() if v is not None} == {
+        "note, free": "hi", "VendorID": 1, "RatecodeID": 2, "RatecodeID_2": "3", "fare_amount": 4.0, "Fare_Amount_2": "5",
+        "column_7": "6", "source_file_2": "7", "source_file": "a.csv"}
+    drift = ingest.header_drift(spark, files).where("file_name = 'a.csv'").first()
+    assert drift.renamed and drift.extra == ["Fare_Amount", "note, free", "source_file"] and "VendorID" not in drift.missing
+
+
+def test_limit_moves_no_rows(spark, scratch):
+    write(f"{scratch}/in", {"a.csv": "\n".join([HEAD, *(f"{i},N,5" for i in range(3000))]), "b.csv": f"{HEAD}\n9,N,8", "c.csv": HEAD})
+    files = ingest.with_headers(spark, select_files(list_files(spark, f"{scratch}/in")))
+    first = ingest.read_landing(spark, files, limit=2000)
+    assert sorted(r.VendorID for r in first.collect()) == sorted([*range(2000), 9])
+    shuffles = [line for line in first._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hash" in line]
+    assert shuffles and "fare_amount" not in "".join(shuffles)
+    assert ingest.read_landing(spark, files, limit=0).count() == 0
+
+
+def test_which_paths_each_selection_reads(spark, scratch):
+    write(f"{scratch}/in", {n: "x" for n in ("t 2015.csv", "t_2016.csv", "t_2015.CSV", "note_2015.txt", "2015/t_2016.csv")})
+    found = {r.file_name: tuple(r)[1:] for r in ingest_jobs.file_select(spark, f"{scratch}/in").collect()}
+    no = (False,) * 4
+    assert found == {"t 2015.csv": (True, True, True, False), "t_2016.csv": (True, True, False, True),
+                     "t_2015.CSV": no, "note_2015.txt": no, "2015/t_2016.csv": no}
+
+
+def test_stream_loads_hidden_names_once(spark, scratch):
+    def run():
+        csv_stream.start_csv_stream(spark, f"{scratch}/in", f"{scratch}/raw", f"{scratch}/ckpt").awaitTermination()
+        return sorted(r.VendorID for r in csv_stream.read_streamed_raw(spark, f"{scratch}/raw").collect())
+
+    write(f"{scratch}/in", {"a.csv": f"{HEAD}\n1,N,5", "_b.csv": f"{HEAD}\n2,N,6", ".c.csv": f"{HEAD}\n3,N,7"})
+    assert run() == [1, 2, 3]
+    write(f"{scratch}/in", {"d.csv": f"{HEAD}\n4,N,5", "_e.csv": f"{HEAD}\n5,N,6"})
+    assert run() == [1, 2, 3, 4, 5]
+
+
 def test_stream_beside_subfolders(spark, scratch):
     write(f"{scratch}/in", {"a.csv": f"{HEAD}\n1,N,5", "b.csv": f"{HEAD}\n2,N,6", "year=2015/e.csv": f"{HEAD}\n3,N,7"})
     os.makedirs(f"{scratch}/other")
