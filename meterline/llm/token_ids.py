@@ -2,9 +2,10 @@
 
 A byte-level BPE vocabulary first cuts a text into pieces (a word with the space before it, a run of
 digits, of signs or of white space) and encodes each piece on its own.  ``TextEncoder`` does that cut
-for texts of Latin letters and remembers the ids of each piece, so a word that occurs a million times
-is encoded once per Python worker.  A text with any other character goes to the tokenizer whole.
-Either way the ids are those the ``tokenizers`` library gives for the whole text.
+for texts of Latin letters and remembers the ids of each piece, so a common word is encoded once per
+Python worker; new pieces go straight to the tokenizer's byte-pair model.  A text with any other character,
+or with one of the vocabulary's special tokens, goes to the tokenizer whole.  Either way the ids are those
+the ``tokenizers`` library gives for the whole text.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import re
 import numpy as np
 
 VOCABULARY = "byte_bpe_50k.json"
-#: Pieces remembered by a worker before it starts afresh (about 200 bytes each).
+#: Pieces remembered by a worker (about 200 bytes each).
 REMEMBERED = 200_000
 _L = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
 _N = "0-9²³¹¼½¾"
@@ -29,17 +30,36 @@ def vocabulary_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def _byte_letters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves; the other bytes take the characters from 256 on.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = (b for b in range(256) if b not in visible)
+    return {b: b for b in visible} | {b: 256 + i for i, b in enumerate(others)}
+
+
 class _Pieces(dict):
-    """Piece -> its ids as little-endian unsigned 32-bit integers."""
+    """Piece -> its ids as little-endian unsigned 32-bit integers.
+
+    Full memory becomes the older half; what is asked for again returns from there, and the rest is forgotten.
+    """
 
-    def __init__(self, tokenizer):
+    def __init__(self, model):
         super().__init__()
-        self.encode = tokenizer.encode
+        self.older: dict[str, bytes] = {}
+        self.tokenize = model.tokenize
+        self.letters = _byte_letters()
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        ids = self.older.pop(piece, None)
+        if ids is None:
+            letters = piece.encode().decode("latin-1").translate(self.letters)
+            ids = np.array([token.id for token in self.tokenize(letters)], "<u4").tobytes()
+        if len(self) >= REMEMBERED // 2:
+            self.older = dict(self)
             self.clear()
-        ids = np.array(self.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
         if len(piece) <= 64:
             self[piece] = ids
         return ids
@@ -52,8 +72,8 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True     # their strings in a text are ordinary text
-        self.pieces = _Pieces(self.tokenizer)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.pieces = _Pieces(self.tokenizer.model)
 
     @classmethod
     def of(cls, path: str) -> TextEncoder:
@@ -66,7 +86,7 @@ class TextEncoder:
         """Ids of ``text`` (null: none) as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        if _OTHER_TEXT.search(text):
+        if _OTHER_TEXT.search(text) or any(s in text for s in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return b"".join(map(self.pieces.__getitem__, _PIECES.findall(text)))
 
