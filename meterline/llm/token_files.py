@@ -1,7 +1,8 @@
 """Token ids in ORC files: run-length encoded integers, row indexes and Bloom filters on document ids.
 
 Files hold the documents in ascending id order, so a range of ids touches few files and few stripes,
-and the Bloom filter rules out stripes for a single id.  Readers take stripes in parallel.
+and the Bloom filter rules out stripes for a single id.  Readers take stripes in parallel.  A small table
+beside the files says how many ids come before each, so that a single document needs no other file.
 """
 
 from __future__ import annotations
@@ -25,13 +26,18 @@ ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
 }
+#: Bytes of text whose ids go to one file.
+FILE_BYTES = 128 << 20
 #: One row per document; ``file_start`` counts the ids before it in its file.
 LAYOUT = "part int, doc_id long, file_start long, n_tokens int, ids array<int>"
 
 
 def write_token_files(docs: DataFrame, path: str, end_id: int, vocabulary: str | None = None,
-                      id_column: str = "doc_id", text_column: str = "text") -> None:
-    """Encode every whole text, add ``end_id`` and write the ids to ORC files below the new folder ``path``.
+                      id_column: str = "doc_id", text_column: str = "text",
+                      file_bytes: int = FILE_BYTES) -> None:
+    """Encode every whole text, add ``end_id`` and write the ids to ORC files in the new folder ``path``/ids.
+
+    ``path``/starts gets one row per file: the ids in all files before it.
 
     A null text counts as empty and leaves the end id alone.  Rows with equal ids are all kept, in the
     order of their texts; an empty table leaves a readable table without rows.
@@ -56,23 +62,24 @@ def write_token_files(docs: DataFrame, path: str, end_id: int, vocabulary: str |
                     names=["part", "doc_id", "file_start", "n_tokens", "ids"])
                 at += int(ends[-1])
 
-    spark = docs.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     chosen = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    (chosen.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(run, LAYOUT).write.options(**ORC_OPTIONS).orc(path))
+    size = chosen.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    (chosen.repartitionByRange(size // file_bytes + 1, "doc_id").sortWithinPartitions("doc_id", "text")
+     .mapInArrow(run, LAYOUT).write.options(**ORC_OPTIONS).orc(f"{path}/ids"))
+    sizes = (docs.sparkSession.read.schema(LAYOUT).orc(f"{path}/ids")
+             .groupBy("part").agg(F.sum("n_tokens").alias("ids_in_part")))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)         # one row per file
+    sizes.select("part", F.coalesce(F.sum("ids_in_part").over(before), F.lit(0)).alias("ids_before")).write.parquet(f"{path}/starts")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, n_tokens, ids) of every document; ``start`` counts the ids of all documents before it.
 
-    The ids before each file come from the files' row counts alone: one row per file.
+    A condition on ``doc_id`` reaches the files, whose statistics and Bloom filters rule out most of them.
     """
-    files = spark.read.schema(LAYOUT).orc(path)
-    sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("ids_in_part"))
-    before = sizes.select("part", F.coalesce(F.sum("ids_in_part").over(
-        Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("ids_before"))
-    return (files.join(F.broadcast(before), "part")        # one row per file
+    files = spark.read.schema(LAYOUT).orc(f"{path}/ids")
+    starts = spark.read.schema("part int, ids_before long").parquet(f"{path}/starts")
+    return (files.join(F.broadcast(starts), "part")        # one row per file
             .select("doc_id", (F.col("ids_before") + F.col("file_start")).alias("start"),
                     F.col("n_tokens").cast("long").alias("n_tokens"), "ids"))
 
