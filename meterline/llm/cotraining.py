@@ -25,6 +25,8 @@ from meterline.llm.words import word_hashes
 PLACES = 1 << 20
 #: Letters of the word beginnings that the content view sees beside whole words.
 STEMS = (4, 6)
+#: Documents whose features a task holds at the same time.
+ROWS_AT_ONCE = 200
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 
 
@@ -56,15 +58,29 @@ def content_and_metadata(text: str | None, lang: str | None, source: str | None)
     return content, np.unique(word_hashes.of(list(facts)) & np.uint64(PLACES - 1)).astype(np.int32)
 
 
+def _document_features(batch: pa.RecordBatch, columns: list[int]) -> Iterator[tuple[pa.RecordBatch, list]]:
+    """Runs of rows with their features; a run at a time, since features take more room than the texts."""
+    for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+        rows = batch.slice(first, ROWS_AT_ONCE)
+        yield rows, [content_and_metadata(*row) for row in zip(*(rows.column(i).to_pylist() for i in columns), strict=True)]
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
 def _logistic(rows: list[np.ndarray], y: np.ndarray, settings: Settings) -> np.ndarray:
     """Weights for every place, and the intercept last, of a ridge logistic regression on present features."""
-    counts = np.fromiter(map(len, rows), np.int64, len(rows))
-    places, row = np.concatenate(rows), np.repeat(np.arange(len(rows)), counts)
-    seen, good = np.bincount(places, minlength=PLACES), np.bincount(places, y[row], PLACES)
+    def blocks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(places, row numbers) of some documents at a time, so that all features never stand side by side."""
+        for first in range(0, len(rows), ROWS_AT_ONCE):
+            some = rows[first:first + ROWS_AT_ONCE]
+            yield np.concatenate(some), np.repeat(np.arange(first, first + len(some)), [len(r) for r in some])
+
+    seen, good = np.zeros(PLACES), np.zeros(PLACES)
+    for places, row in blocks():
+        np.add.at(seen, places, 1.0)
+        np.add.at(good, places, y[row])
     rate = y.mean()
     contrast = np.abs(good - seen * rate) / np.sqrt(np.maximum(seen * rate * (1 - rate), 1e-9))
     contrast[seen < settings.least_documents] = 0
@@ -72,8 +88,8 @@ def _logistic(rows: list[np.ndarray], y: np.ndarray, settings: Settings) -> np.n
     chosen = chosen[contrast[chosen] > 3]
     column = np.full(PLACES, -1)
     column[chosen] = np.arange(len(chosen))
-    known = column[places] >= 0
-    at, row = column[places[known]], row[known]
+    known = [(column[places[kept]], row[kept]) for places, row in blocks() for kept in [column[places] >= 0]]
+    at, row = (np.concatenate([part[i] for part in known]) for i in (0, 1))
     w, m, v = (np.zeros(len(chosen) + 1) for _ in range(3))
     w[-1] = np.log(rate / (1 - rate))
     for step in range(1, 121):
@@ -155,10 +171,9 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, settings: Setti
                                   settings.unlabelled)))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [content_and_metadata(*row) for row in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True)]
+        for rows, found in (run for batch in batches for run in _document_features(batch, [2, 3, 4])):
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), *(pa.array([f[v].tobytes() for f in found], pa.binary()) for v in (0, 1))],
+                [rows.column(0), rows.column(1), *(pa.array([f[v].tobytes() for f in found], pa.binary()) for v in (0, 1))],
                 names=["id", "good", "content", "metadata"])
 
     rows = (docs.select(F.col("doc_id").cast("long").alias("id"), *_texts(docs)).join(F.broadcast(chosen), "id")
@@ -177,12 +192,10 @@ def score(docs: DataFrame, model: QualityModel, settings: Settings = Settings())
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                p = sent.value.probabilities([content_and_metadata(*row) for row in
-                                              zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True)])
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(p), pa.array(p >= settings.keep_from)],
-                                                 names=["doc_id", "quality_score", "keep"])
+        for rows, found in (run for batch in batches for run in _document_features(batch, [1, 2, 3])):
+            p = sent.value.probabilities(found)
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(p), pa.array(p >= settings.keep_from)],
+                                             names=["doc_id", "quality_score", "keep"])
 
     return docs.select(F.col("doc_id").cast("long"), *_texts(docs)).mapInArrow(
         run, "doc_id long, quality_score double, keep boolean")
@@ -194,10 +207,7 @@ def good_documents(docs: DataFrame, model: QualityModel, settings: Settings = Se
     at = [docs.columns.index(c) for c in ("text", "lang", "source")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                p = sent.value.probabilities([content_and_metadata(*row) for row in
-                                              zip(*(batch.column(i).to_pylist() for i in at), strict=True)])
-                yield batch.filter(pa.array(p >= settings.keep_from))
+        for rows, found in (run for batch in batches for run in _document_features(batch, at)):
+            yield rows.filter(pa.array(sent.value.probabilities(found) >= settings.keep_from))
 
     return docs.mapInArrow(run, docs.schema)
