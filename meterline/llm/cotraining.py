@@ -180,8 +180,8 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, settings: Setti
             .select("id", "good", "text", "lang", "source")
             .mapInArrow(features, "id long, good double, content binary, metadata binary").toArrow().sort_by("id"))
     good_of = rows.column("good").to_numpy()
-    found = [tuple(np.frombuffer(x, np.int32) for x in pair) for pair in
-             zip(rows.column("content").to_pylist(), rows.column("metadata").to_pylist(), strict=True)]
+    found = [tuple(np.frombuffer(x.as_buffer(), np.int32) for x in pair)      # views of the table, not copies
+             for pair in zip(rows.column("content"), rows.column("metadata"), strict=True)]
     is_known = ~np.isnan(good_of)
     return co_train([found[i] for i in np.flatnonzero(is_known)], good_of[is_known],
                     [found[i] for i in np.flatnonzero(~is_known)], settings)
