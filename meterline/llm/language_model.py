@@ -6,21 +6,24 @@ single words.  Customers sit by the Chinese-restaurant process: a new table send
 Gibbs sweeps seat the customers again given all other tables, and the predictive probabilities of the last
 sweeps are averaged.
 
-Spark moves the tokens three times, packed into arrays so that a token costs a few bytes:
+Spark moves words and pairs of words packed into arrays, so that each costs a few bytes:
 
 1. Runs of documents become chunks: distinct words with training counts, and the tokens as places in that list.
 2. Words go to buckets by hash, which add up the counts and send every chunk its words' totals.
-3. Tokens go to groups by context.  A group holds whole contexts and about ``GROUP_TOKENS`` tokens; it seats the
-   customers, scores every token and returns one partial sum per document.
+3. Each chunk's distinct pairs go to slices by the ending of the first word and the hash of the second.  A slice
+   adds up the pairs' counts over all chunks, so that each pair is counted in one place, and seats the customers.
+4. Slices exchange how many tables each restaurant has in all of them, seat their customers again beside those
+   tables, and send every chunk its pairs' probabilities.
 
-The numbers of buckets and groups grow with the corpus.  A context with more tokens than a group holds is
-split between groups by chunk; each part is still seated from more customers than a group holds on average.
+The numbers of buckets and slices grow with the corpus.  A restaurant may lie in several slices, each holding
+some of its dishes, but has one count of customers and one of tables, whatever the size of a slice.
 """
 
 from __future__ import annotations
 
 from binascii import crc32
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +35,15 @@ from meterline.llm.words import WordHashes, mixed
 
 CHUNK_TOKENS = 4_000_000
 BUCKET_TOKENS = 8_000_000
-GROUP_TOKENS = 2_000_000
+SLICE_TOKENS = 2_000_000
 ENDINGS = 1024                                             # classes of last two letters
-SWEEPS, KEPT_SWEEPS = 6, 3
+FIRST_SWEEPS, SWEEPS, KEPT_SWEEPS = 3, 5, 3
 STRENGTH = 1.0
 END = np.uint64(ENDINGS)                                   # the end of a document, also the first word's context
 HELD_OUT_OF, SMOOTHING = 10, 0.1
 NO_ID = -2 ** 63                                           # stands for a null id inside a chunk
+#: Added to an ending to name the tables and the customers of its restaurant; no word has so small a hash.
+TABLES_OF, CUSTOMERS_OF = np.uint64(0), np.uint64(2 * ENDINGS)
 
 
 class _EndingHashes(WordHashes):
@@ -104,38 +109,49 @@ def _chunks(docs: DataFrame) -> DataFrame:
              " places binary, words binary, counts binary")
 
 
-def _word_totals(chunks: DataFrame, buckets: int) -> DataFrame:
-    """(chunk, bucket, totals, distinct, trained): each chunk's words' counts in all training documents.
+def _totals(parts: DataFrame, buckets: int) -> DataFrame:
+    """(sender, bucket, totals, distinct, summed): every sender's sorted ``keys`` with their sums over all senders.
 
-    ``distinct`` and ``trained`` belong to the bucket and are non-zero in one of its rows only.
+    ``parts`` has the columns sender, keys and counts.  ``distinct`` and ``summed`` belong to the bucket and are
+    non-zero in one of its rows only.
     """
     edges = [(i << 64) // buckets for i in range(1, buckets)]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, words, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words, counts = _unpacked(words, np.uint64), _unpacked(counts, np.int64)
-                cuts = np.searchsorted(words, np.array(edges, np.uint64))
-                parts = list(zip(np.split(words, cuts), np.split(counts, cuts), strict=True))
+            for sender, keys, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                keys, counts = _unpacked(keys, np.uint64), _unpacked(counts, np.int64)
+                cuts = np.searchsorted(keys, np.array(edges, np.uint64))
+                found = [(i, k, c) for i, (k, c) in enumerate(zip(np.split(keys, cuts), np.split(counts, cuts), strict=True))
+                         if len(k)]
                 yield pa.RecordBatch.from_pydict({
-                    "bucket": list(range(buckets)), "chunk": [chunk] * buckets,
-                    "words": [_packed(w) for w, _ in parts], "counts": [_packed(c) for _, c in parts]})
+                    "bucket": [i for i, _, _ in found], "sender": [sender] * len(found),
+                    "keys": [_packed(k) for _, k, _ in found], "counts": [_packed(c) for _, _, c in found]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, rows in _by_key(batches, "bucket"):
-            words = [_unpacked(w, np.uint64) for w in rows["words"]]
-            distinct, places = np.unique(np.concatenate(words), return_inverse=True)
+            keys = [_unpacked(k, np.uint64) for k in rows["keys"]]
+            distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
             totals = np.bincount(places, np.concatenate([_unpacked(c, np.int64) for c in rows["counts"]]), len(distinct))
-            each = np.split(totals[places].astype(np.int64), np.cumsum([len(w) for w in words])[:-1])
-            rest = [0] * (len(words) - 1)
+            each = np.split(totals[places].astype(np.int64), np.cumsum([len(k) for k in keys])[:-1])
+            rest = [0] * (len(keys) - 1)
             yield pa.RecordBatch.from_pydict({
-                "chunk": rows["chunk"], "bucket": [bucket] * len(words), "totals": [_packed(t) for t in each],
-                "distinct": [int((totals > 0).sum()), *rest], "trained": [int(totals.sum()), *rest]})
+                "sender": rows["sender"], "bucket": [bucket] * len(keys), "totals": [_packed(t) for t in each],
+                "distinct": [int((totals > 0).sum()), *rest], "summed": [int(totals.sum()), *rest]})
 
-    dealt = chunks.select("chunk", "words", "counts").mapInArrow(
-        split, "bucket long, chunk long, words binary, counts binary")
-    return (dealt.repartition("bucket").sortWithinPartitions("bucket", "chunk")
-            .mapInArrow(add, "chunk long, bucket long, totals binary, distinct long, trained long"))
+    dealt = parts.select("sender", "keys", "counts").mapInArrow(split, "bucket long, sender long, keys binary, counts binary")
+    return (dealt.repartition("bucket").sortWithinPartitions("bucket", "sender")
+            .mapInArrow(add, "sender long, bucket long, totals binary, distinct long, summed long"))
+
+
+def _with_totals(senders: DataFrame, key: str, totals: DataFrame) -> DataFrame:
+    by_bucket = totals.groupBy(F.col("sender").alias(key)).agg(F.collect_list(F.struct("bucket", "totals")).alias("by_bucket"))
+    return senders.join(by_bucket, key)
+
+
+def _joined(by_bucket: list[dict]) -> np.ndarray:
+    """The totals of a sender's keys, in the order of the keys."""
+    return np.concatenate([_unpacked(t["totals"], np.int64) for t in sorted(by_bucket, key=lambda t: t["bucket"])])
 
 
 def _by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, dict[str, list]]]:
@@ -174,137 +190,203 @@ def tables_opened(customers: np.ndarray, opening: np.ndarray, discount: float, r
     return tables
 
 
-def _discount(customers: np.ndarray) -> float:
-    once, twice = float((customers == 1).sum()), float((customers == 2).sum())
-    return min(max(once / (once + 2 * twice + 1e-9), 0.1), 0.95)
+def _rare(customers: np.ndarray) -> list[int]:
+    """How many dishes have one customer, and how many have two."""
+    return [int((customers == n).sum()) for n in (1, 2)]
+
 
+def _discount(once: int, twice: int) -> float:
+    return min(max(once / (once + 2 * twice + 1e-9), 0.1), 0.95)
 
-def averaged_probabilities(context: np.ndarray, parent: np.ndarray, word: np.ndarray, count: np.ndarray,
-                           base: np.ndarray, seed: int) -> np.ndarray:
-    """Predictive probability of each row's word after its context, averaged over Gibbs sweeps.
 
-    Rows are distinct (context, word) pairs with their training ``count``, zero included; ``parent`` is the
-    restaurant above the context and ``base`` the word's probability without context.
-    """
-    random = np.random.default_rng(seed)
-    _, u = np.unique(context, return_inverse=True)
-    _, e = np.unique(parent, return_inverse=True)
-    dishes, first, shared = np.unique(mixed(parent.astype(np.uint64)) ^ word, return_index=True, return_inverse=True)
-    above = e[first]
-    customers_u = np.bincount(u, count)
-    d, tables = _discount(count), (count > 0).astype(np.float64)
-    mean = np.zeros(len(count))
-    sent_tables = None
-    for sweep in range(SWEEPS):
-        sent = np.bincount(shared, tables, len(dishes))                    # customers of the parents
-        sent_d = _discount(sent)
-        if sent_tables is None:
-            sent_tables = (sent > 0).astype(np.float64)
-        opening = (STRENGTH + sent_d * np.bincount(above, sent_tables, e.max() + 1))[above] * base[first]
-        sent_tables = tables_opened(sent, opening, sent_d, random)
-        tables_e = np.bincount(above, sent_tables, e.max() + 1)[above]
-        p_parent = ((np.maximum(sent - sent_d * sent_tables, 0) + (STRENGTH + sent_d * tables_e) * base[first])
-                    / (STRENGTH + np.bincount(above, sent, e.max() + 1)[above]))[shared]
-        tables = tables_opened(count, (STRENGTH + d * np.bincount(u, tables))[u] * p_parent, d, random)
-        if sweep >= SWEEPS - KEPT_SWEEPS:
-            mean += ((np.maximum(count - d * tables, 0) + (STRENGTH + d * np.bincount(u, tables)[u]) * p_parent)
-                     / (STRENGTH + customers_u[u]))
-    return mean / KEPT_SWEEPS
-
-
-def _group_bounds(endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each ending class its first group and the number of groups that its contexts are split between."""
-    parts = np.maximum(-(-endings // GROUP_TOKENS), 1)
-    first, group, held = np.zeros(ENDINGS, np.int64), 0, 0
-    for i in np.argsort(endings, kind="stable"):                           # small classes share a group
-        if parts[i] > 1 or held + endings[i] > GROUP_TOKENS:
-            group, held = group + 1, 0
-        first[i], held = group, held + endings[i]
+@dataclass
+class Seating:
+    """The customers of one slice: distinct pairs of a context and a word, and the tables they sit at."""
+    context: np.ndarray                 # of each pair: place of its context in ``contexts``
+    dish: np.ndarray                    # of each pair: place of (ending, word) among the parents' dishes
+    count: np.ndarray                   # of each pair: customers, zero where only held-out documents have it
+    tables: np.ndarray                  # of each pair
+    contexts: np.ndarray                # hashes, ascending
+    customers: np.ndarray               # of each context, those of other slices included
+    ending: np.ndarray                  # of each parents' dish: place of its restaurant in ``endings``
+    base: np.ndarray                    # of each parents' dish: probability of its word without context
+    tables_above: np.ndarray            # of each parents' dish
+    endings: np.ndarray
+
+    def sent(self) -> np.ndarray:
+        """Customers of the parents' dishes: one for each table below."""
+        return np.bincount(self.dish, self.tables, len(self.base))
+
+    def totals(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tables of each context, and tables and customers of each parent, in this slice."""
+        return (np.bincount(self.context, self.tables, len(self.contexts)),
+                np.bincount(self.ending, self.tables_above, len(self.endings)),
+                np.bincount(self.ending, self.sent(), len(self.endings)))
+
+    def rare(self) -> list[int]:
+        """What the discounts of contexts and of parents are estimated from."""
+        return _rare(self.count) + _rare(self.sent())
+
+    def sweep(self, elsewhere: tuple[np.ndarray, np.ndarray, np.ndarray], rare: list[int],
+              random: np.random.Generator) -> np.ndarray:
+        """Seat all customers again beside the tables of other slices; returns each pair's probability."""
+        sent, above = self.sent(), self.ending
+        d, d_above = _discount(*rare[:2]), _discount(*rare[2:])
+        room = STRENGTH + d_above * (elsewhere[1] + self.totals()[1])
+        self.tables_above = tables_opened(sent, room[above] * self.base, d_above, random)
+        _, tables_above, customers_above = self.totals()
+        room = STRENGTH + d_above * (elsewhere[1] + tables_above)
+        parent = ((np.maximum(sent - d_above * self.tables_above, 0) + room[above] * self.base)
+                  / (STRENGTH + elsewhere[2] + customers_above)[above])[self.dish]
+        room = STRENGTH + d * (elsewhere[0] + self.totals()[0])
+        self.tables = tables_opened(self.count, room[self.context] * parent, d, random)
+        room = STRENGTH + d * (elsewhere[0] + self.totals()[0])
+        return ((np.maximum(self.count - d * self.tables, 0) + room[self.context] * parent)
+                / (STRENGTH + self.customers)[self.context])
+
+    def restaurants(self) -> tuple[np.ndarray, np.ndarray]:
+        """Names under which slices add up ``totals``, ascending, and the order that sorts them."""
+        names = np.concatenate((self.contexts, self.endings + TABLES_OF, self.endings + CUSTOMERS_OF))
+        order = np.argsort(names)
+        return names[order], order
+
+
+def _slices(endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each ending its first slice and the number of slices that its pairs are dealt to."""
+    parts = np.maximum(-(-endings // SLICE_TOKENS), 1)
+    first, at, held = np.zeros(ENDINGS, np.int64), 0, 0
+    for i in np.argsort(endings, kind="stable"):                           # small endings share a slice
+        if parts[i] > 1 or held + endings[i] > SLICE_TOKENS:
+            at, held = at + 1, 0
+        first[i], held = at, held + endings[i]
         if parts[i] > 1:
-            group, held = group + int(parts[i]) - 1, GROUP_TOKENS
+            at, held = at + int(parts[i]) - 1, SLICE_TOKENS
     return first, parts
 
 
-def _dealt_tokens(known: DataFrame, endings: np.ndarray, trained: int, distinct: int) -> DataFrame:
-    """Each chunk's tokens by group of contexts, and in group -1 what is known of its documents already."""
-    first, parts = _group_bounds(endings)
-    room = trained + SMOOTHING * (distinct + 1)
+def _pairs(words: np.ndarray, places: np.ndarray, slices: tuple) -> tuple[np.ndarray, ...]:
+    """A chunk's distinct pairs by slice (slice, context, word; places in ``words``), and the pair of each token."""
+    first, parts = slices
+    context = np.concatenate(([np.searchsorted(words, END)], places[:-1]))
+    distinct, pair = np.unique(context * len(words) + places, return_inverse=True)
+    context, word = np.divmod(distinct, len(words))
+    ending = (words[context] % np.uint64(ENDINGS)).astype(np.int64)
+    at = first[ending] + (mixed(words[word]) % parts[ending].astype(np.uint64)).astype(np.int64)
+    order = np.argsort(at, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return at[order], context[order], word[order], place[pair]
+
+
+def _dealt_pairs(known: DataFrame, slices: tuple, room: float) -> DataFrame:
+    """Each chunk's distinct pairs of words, by slice."""
+    schema = ("slice long, chunk long, contexts binary, customers binary, context binary, words binary, base binary,"
+              " word binary, count binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["chunk", "group", "doc", "contexts", "context", "words", "word", "weight", "base", "facts"]
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, places = _unpacked(row["words"], np.uint64), _unpacked(row["places"], np.int32)
-                lengths, is_trained = _unpacked(row["lengths"], np.int32), _unpacked(row["trained"], np.bool_)
-                totals = np.concatenate([_unpacked(t["totals"], np.int64) for t in sorted(
-                    row["by_bucket"], key=lambda t: t["bucket"])])
-                doc = np.repeat(np.arange(len(lengths)), lengths)
-                base = (totals + SMOOTHING) / room
-                facts = np.column_stack([_unpacked(row["ids"], np.int64), ~is_trained, lengths, np.bincount(
-                    doc, totals[places] > 0, len(lengths)).astype(np.int64)]).astype(np.int64)
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            words, places, totals = _unpacked(row["words"], np.uint64), _unpacked(row["places"], np.int32), _joined(row["by_bucket"])
+            at, context, word, pair = _pairs(words, places, slices)
+            trained = np.repeat(_unpacked(row["trained"], np.bool_), _unpacked(row["lengths"], np.int32))
+            count = np.bincount(pair, trained, len(at)).astype(np.int32)
+            for some in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at)) + 1):
+                seen, before = np.unique(context[some], return_inverse=True)
+                used, after = np.unique(word[some], return_inverse=True)
                 yield pa.RecordBatch.from_pydict({
-                    "chunk": [row["chunk"]], "group": [-1], "doc": [b""], "contexts": [b""], "context": [b""], "words": [b""],
-                    "word": [b""], "weight": [b""], "base": [np.bincount(doc, np.log10(base)[places], len(lengths)).tobytes()], "facts": [facts.tobytes()]})
-
-                end = int(np.searchsorted(words, END))
-                context = np.concatenate(([end], places[:-1]))
-                ending = (words % np.uint64(ENDINGS)).astype(np.int64)
-                spread = mixed(words)
-                # a context that no group can hold goes to several, by chunk
-                shares = np.maximum(-(-totals // GROUP_TOKENS), 1).astype(np.uint64)
-                spread = spread + mixed(np.array([row["chunk"]], np.uint64)) % shares
-                group = (first[ending] + (spread % parts[ending].astype(np.uint64)).astype(np.int64))[context]
-                order = np.lexsort((doc, context, group))
-                cuts = np.flatnonzero(np.diff(group[order])) + 1
-                for at in np.split(order, cuts):
-                    used, word = np.unique(places[at], return_inverse=True)
-                    seen, before = np.unique(context[at], return_inverse=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([v], pa.int64() if i < 2 else pa.binary()) for i, v in enumerate((
-                            row["chunk"], int(group[at[0]]), _packed(doc[at].astype(np.int32)),
-                            _packed(words[seen]), _packed(before.astype(np.int32)),
-                            _packed(words[used] >> np.uint64(16)), _packed(word.astype(np.int32)),
-                            _packed(is_trained[doc[at]]), _packed(base[used].astype(np.float32)), b""))], names=names)
-
-    return known.mapInArrow(run, "chunk long, group long, doc binary, contexts binary, context binary, words binary,"
-                                 " word binary, weight binary, base binary, facts binary")
-
-
-def _partial_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("chunk", pa.int64()), ("docs", pa.binary()), ("sums", pa.binary()), ("facts", pa.binary())])
-    for group, rows in _by_key(batches, "group"):
-        if group < 0:
-            yield pa.RecordBatch.from_pydict({"chunk": rows["chunk"], "docs": [b""] * len(rows["chunk"]),
-                                              "sums": rows["base"], "facts": rows["facts"]}, schema=schema)
-            continue
-        places = [_unpacked(x, np.int32) for x in rows["word"]]
-        context = np.concatenate([_unpacked(x, np.uint64)[_unpacked(at, np.int32)]
-                                  for x, at in zip(rows["contexts"], rows["context"], strict=True)])
-        word = np.concatenate([_unpacked(x, np.uint64)[at] for x, at in zip(rows["words"], places, strict=True)])
-        base = np.concatenate([_unpacked(x, np.float32)[at] for x, at in zip(rows["base"], places, strict=True)])
-        _, first, pair = np.unique(mixed(context) + word, return_index=True, return_inverse=True)
-        count = np.bincount(pair, np.concatenate([_unpacked(w, np.bool_) for w in rows["weight"]]), len(first))
-        context, word, base = context[first], word[first], base[first].astype(np.float64)
-        p = averaged_probabilities(context, context % np.uint64(ENDINGS), word, count, base, group)
-        log = np.split(np.log10(p)[pair], np.cumsum([len(at) for at in places])[:-1])
-        out: dict[str, list] = {"chunk": rows["chunk"], "docs": [], "sums": [], "facts": [b""] * len(places)}
-        for doc, own in zip(rows["doc"], log, strict=True):
-            docs, place = np.unique(_unpacked(doc, np.int32), return_inverse=True)
-            out["docs"].append(docs.tobytes())
-            out["sums"].append(np.bincount(place, own).tobytes())
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
-
-
-def _document_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, rows in _by_key(batches, "chunk"):
-        known = next(i for i, f in enumerate(rows["facts"]) if f)
-        facts = np.frombuffer(rows["facts"][known], np.int64).reshape(-1, 4)
-        score = np.zeros(len(facts))
-        for docs, sums in zip(rows["docs"], rows["sums"], strict=True):
-            score[np.frombuffer(docs, np.int32)] += np.frombuffer(sums) if docs else 0.0
-        yield pa.RecordBatch.from_pydict({
-            "doc_id": facts[:, 0], "held_out": facts[:, 1] == 1, "n_tokens": facts[:, 2], "n_known": facts[:, 3],
-            "base_score": np.frombuffer(rows["sums"][known]), "score": score})
+                    "slice": [int(at[some[0]])], "chunk": [row["chunk"]], "contexts": [_packed(words[seen])],
+                    "customers": [_packed(totals[seen])], "context": [_packed(before.astype(np.int32))],
+                    "words": [_packed(words[used])], "base": [_packed(((totals[used] + SMOOTHING) / room).astype(np.float32))],
+                    "word": [_packed(after.astype(np.int32))], "count": [_packed(count[some])]})
+
+    return known.select("chunk", "words", "places", "trained", "lengths", "by_bucket").mapInArrow(run, schema)
+
+
+#: How the arrays of a ``Seating`` are stored between its two rounds.
+_STORED = {"context": np.int32, "dish": np.int32, "count": np.int32, "tables": np.int32, "contexts": np.uint64,
+           "customers": np.int64, "ending": np.int32, "base": np.float32, "tables_above": np.int32, "endings": np.uint64}
+
+
+def _first_seating(pairs: DataFrame, slices: tuple) -> DataFrame:
+    """One row a slice: its customers seated as if other slices looked alike, and its share of each restaurant."""
+    parts = slices[1]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for at, rows in _by_key(batches, "slice"):
+            def column(values: str, places: str, dtype: type, rows: dict = rows) -> np.ndarray:
+                return np.concatenate([_unpacked(v, dtype)[_unpacked(p, np.int32)]
+                                       for v, p in zip(rows[values], rows[places], strict=True)])
+
+            context, word = column("contexts", "context", np.uint64), column("words", "word", np.uint64)
+            _, first, pair = np.unique(mixed(context) + word, return_index=True, return_inverse=True)
+            count = np.bincount(pair, np.concatenate([_unpacked(c, np.int32) for c in rows["count"]]), len(first))
+            customers, base = column("customers", "context", np.int64)[first], column("base", "word", np.float32)[first]
+            contexts, one, below = np.unique(context[first], return_index=True, return_inverse=True)
+            ending = context[first] % np.uint64(ENDINGS)
+            _, dishes, dish = np.unique(mixed(ending) ^ word[first], return_index=True, return_inverse=True)
+            endings, above = np.unique(ending[dishes], return_inverse=True)
+            own = Seating(below, dish, count, (count > 0).astype(float), contexts, customers[one], above,
+                          base[dishes].astype(float), np.zeros(len(dishes)), endings)
+            own.tables_above = (own.sent() > 0).astype(float)
+            here = np.bincount(below, count, len(contexts))
+            others = np.where(here > 0, own.customers / np.maximum(here, 1) - 1, 0)
+            alike = parts[endings.astype(np.int64)] - 1
+            random = np.random.default_rng([0, at])
+            for _ in range(FIRST_SWEEPS):
+                totals = own.totals()
+                own.sweep((totals[0] * others, totals[1] * alike, totals[2] * alike), own.rare(), random)
+            names, order = own.restaurants()
+            lengths = [len(_unpacked(p, np.int32)) for p in rows["word"]]
+            yield pa.RecordBatch.from_pydict({
+                "slice": [at], "keys": [_packed(names)], "counts": [_packed(np.concatenate(own.totals())[order].astype(np.int64))],
+                "rare": [own.rare()], "chunks": [rows["chunk"]], "pairs": [[_packed(p.astype(np.int32)) for p in np.split(pair, np.cumsum(lengths)[:-1])]],
+                **{name: [_packed(getattr(own, name).astype(dtype))] for name, dtype in _STORED.items()}})
+
+    stored = ", ".join(f"{name} binary" for name in _STORED)
+    return (pairs.repartition("slice").sortWithinPartitions("slice", "chunk")
+            .mapInArrow(run, f"slice long, keys binary, counts binary, rare array<long>, chunks array<long>, pairs array<binary>, {stored}"))
+
+
+def _pair_scores(seated: DataFrame, rare: list[int]) -> DataFrame:
+    """Seat each slice's customers beside the tables of all others; log10 probabilities of each chunk's pairs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            own = Seating(**{name: _unpacked(row[name], dtype) for name, dtype in _STORED.items()})
+            own.base = own.base.astype(float)
+            here, (_, order) = own.totals(), own.restaurants()
+            everywhere = np.empty(len(order))
+            everywhere[order] = _joined(row["by_bucket"])
+            elsewhere = tuple(np.maximum(total - part, 0) for total, part in zip(
+                np.split(everywhere, np.cumsum([len(h) for h in here])[:-1]), here, strict=True))
+            random, mean = np.random.default_rng([1, row["slice"]]), np.zeros(len(own.count))
+            for sweep in range(SWEEPS):
+                p = own.sweep(elsewhere, rare, random)
+                if sweep >= SWEEPS - KEPT_SWEEPS:
+                    mean += p / KEPT_SWEEPS
+            log = np.log10(mean).astype(np.float32)
+            for chunk, pairs in zip(row["chunks"], row["pairs"], strict=True):
+                yield pa.RecordBatch.from_pydict({"chunk": [chunk], "slice": [row["slice"]],
+                                                  "log": [_packed(log[_unpacked(pairs, np.int32)])]})
+
+    return seated.drop("keys", "counts", "rare").mapInArrow(run, "chunk long, slice long, log binary")
+
+
+def _document_scores(scored: DataFrame, slices: tuple, room: float) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            words, places, totals = _unpacked(row["words"], np.uint64), _unpacked(row["places"], np.int32), _joined(row["by_bucket"])
+            lengths = _unpacked(row["lengths"], np.int32)
+            log = np.concatenate([_unpacked(s["log"], np.float32) for s in sorted(row["by_slice"], key=lambda s: s["slice"])])
+            pair = _pairs(words, places, slices)[3]
+            doc = np.repeat(np.arange(len(lengths)), lengths)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": _unpacked(row["ids"], np.int64), "held_out": ~_unpacked(row["trained"], np.bool_),
+                "n_tokens": lengths.astype(np.int64),
+                "n_known": np.bincount(doc, totals[places] > 0, len(lengths)).astype(np.int64),
+                "base_score": np.bincount(doc, np.log10((totals + SMOOTHING) / room)[places], len(lengths)),
+                "score": np.bincount(doc, log[pair], len(lengths))})
+
+    return scored.select("words", "places", "by_bucket", "lengths", "ids", "trained", "by_slice").mapInArrow(
+        run, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -313,21 +395,26 @@ def document_scores(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Learns from the documents whose id, as text, has a CRC-32 that ten does not divide; the others are
     ``held_out``.  Words are parted by white space and lower-cased in A-Z; each document has one end token more.
     ``n_known`` counts tokens seen in training and ``train_tokens`` all training tokens.  A null text counts as
-    empty.  Rows with equal ids are scored each for itself, and rows without an id count as training documents; an empty table gives an empty result.
+    empty.  Rows with equal ids are scored each for itself, and rows without an id count as training documents;
+    an empty table gives an empty result.
     """
     chunks = staged(spark, _chunks(docs), "token_chunks")
     tokens = chunks.agg(F.sum("n_tokens")).first()[0] or 0
     endings = np.zeros(ENDINGS, np.int64)
     for at, n in chunks.select(F.posexplode("endings")).groupBy("pos").agg(F.sum("col")).collect():
         endings[at] = n
-    totals = staged(spark, _word_totals(chunks, max(-(-tokens // BUCKET_TOKENS), 1)), "word_totals")
-    distinct, trained = totals.agg(F.sum("distinct"), F.sum("trained")).first()
-    known = chunks.join(totals.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "totals")).alias("by_bucket")), "chunk")
-    dealt = _dealt_tokens(known, endings, trained or 0, distinct or 0)
-    key = F.when(F.col("group") < 0, -F.col("chunk") - 1).otherwise(F.col("group"))
-    partial = (dealt.withColumn("key", key).repartition("key").sortWithinPartitions("group", "chunk").drop("key")
-               .mapInArrow(_partial_scores, "chunk long, docs binary, sums binary, facts binary"))
-    scores = (partial.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(
-        _document_scores, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"))
-    return scores.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "held_out", "n_tokens", "n_known", F.lit(trained or 0).cast("long").alias("train_tokens"),
-                         "base_score", "score")
+    buckets, slices = max(-(-tokens // BUCKET_TOKENS), 1), _slices(endings)
+
+    totals = staged(spark, _totals(chunks.select(F.col("chunk").alias("sender"), F.col("words").alias("keys"), "counts"),
+                                   buckets), "word_totals")
+    distinct, trained = (n or 0 for n in totals.agg(F.sum("distinct"), F.sum("summed")).first())
+    room = trained + SMOOTHING * (distinct + 1)
+    known = _with_totals(chunks, "chunk", totals)
+
+    seated = staged(spark, _first_seating(_dealt_pairs(known, slices, room), slices), "seated_slices")
+    tables = _totals(seated.select(F.col("slice").alias("sender"), "keys", "counts"), buckets)
+    rare = [n or 0 for n in seated.agg(*(F.sum(F.col("rare")[i]) for i in range(4))).first()]
+    by_slice = _pair_scores(_with_totals(seated, "slice", tables), rare).groupBy("chunk").agg(F.collect_list(F.struct("slice", "log")).alias("by_slice"))
+    scores = _document_scores(known.join(by_slice, "chunk"), slices, room)
+    return scores.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "held_out", "n_tokens", "n_known",
+                         F.lit(trained).cast("long").alias("train_tokens"), "base_score", "score")

@@ -84,6 +84,22 @@ def test_language_model_scores(spark):
     assert language_model.document_scores(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_language_model_does_not_depend_on_the_size_of_slices(spark, small_dir, monkeypatch):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    plain = language_model._slices
+
+    def scores(slice_tokens, chunks, first_slice):
+        monkeypatch.setattr(language_model, "SLICE_TOKENS", slice_tokens)
+        monkeypatch.setattr(language_model, "_slices", lambda endings: (plain(endings)[0] + first_slice, plain(endings)[1]))
+        return language_model.document_scores(spark, docs.repartition(chunks)).toPandas().set_index("doc_id").sort_index()
+
+    one, again, split = scores(10 ** 9, 1, 0), scores(10 ** 9, 1, 7), scores(2_000, 5, 0)
+    assert (one.n_known == split.n_known).all() and np.allclose(one.base_score, split.base_score, rtol=1e-6)
+    # slices draw their random numbers by their number, so ``again`` shows how far chance alone moves a score
+    chance, change = ((x.score - one.score) / one.n_tokens for x in (again, split))
+    assert change.std() < 1.5 * chance.std() and abs(change.mean()) < 0.002
+
+
 @pytest.mark.parametrize("cell_points", [4096, 40])
 def test_vector_groups_equal_all_pairs(spark, monkeypatch, cell_points):
     monkeypatch.setattr(cover_tree, "CELL_POINTS", cell_points)
