@@ -33,9 +33,9 @@ from pyspark.sql import functions as F
 from meterline.llm.staging import staged
 from meterline.llm.words import WordHashes, mixed
 
-CHUNK_TOKENS = 4_000_000
+CHUNK_TOKENS = 2_000_000
 BUCKET_TOKENS = 8_000_000
-SLICE_TOKENS = 2_000_000
+SLICE_TOKENS = 1_000_000
 ENDINGS = 1024                                             # classes of last two letters
 FIRST_SWEEPS, SWEEPS, KEPT_SWEEPS = 3, 5, 3
 STRENGTH = 1.0
@@ -74,6 +74,25 @@ def _unpacked(data: bytes, dtype: type) -> np.ndarray:
                                 .reshape(size, -1).T).view(dtype).reshape(-1)
 
 
+def _ascending(values: np.ndarray) -> bytes:
+    """Compressed bytes of an ascending array of places: its steps are small and pack well."""
+    return _packed(np.diff(values, prepend=0).astype(np.int32))
+
+
+def _from_ascending(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, np.int32), dtype=np.int64)
+
+
+def _by_use(counts: np.ndarray) -> np.ndarray:
+    """Places of a chunk's words, the most used first; tokens are stored in this order, as smaller numbers."""
+    return np.argsort(-counts, kind="stable")
+
+
+def _tokens(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct words of a chunk, and the place of each token among them."""
+    return _unpacked(row["words"], np.uint64), _by_use(_unpacked(row["counts"], np.int64))[_unpacked(row["places"], np.int32)]
+
+
 def _chunks(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -85,11 +104,13 @@ def _chunks(docs: DataFrame) -> DataFrame:
             trained = np.array([i is None or crc32(str(i).encode()) % HELD_OUT_OF != 0 for i in names])
             words, places = np.unique(np.concatenate(tokens), return_inverse=True)
             counts = np.bincount(places, np.repeat(trained, lengths), len(words)).astype(np.int64)
+            rank = np.empty(len(words), np.int32)
+            rank[_by_use(counts)] = np.arange(len(words), dtype=np.int32)
             before = np.concatenate(([END], np.concatenate(tokens)[:-1]))
             endings = np.bincount((before % np.uint64(ENDINGS)).astype(np.int64), minlength=ENDINGS)
             return pa.RecordBatch.from_pydict({
                 "chunk": [chunk], "n_tokens": [int(lengths.sum())], "endings": [endings], "ids": [_packed(ids)],
-                "lengths": [_packed(lengths)], "trained": [_packed(trained)], "places": [_packed(places.astype(np.int32))],
+                "lengths": [_packed(lengths)], "trained": [_packed(trained)], "places": [_packed(rank[places])],
                 "words": [_packed(words)], "counts": [_packed(counts)]})
 
         for batch in batches:
@@ -285,7 +306,7 @@ def _dealt_pairs(known: DataFrame, slices: tuple, room: float) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
-            words, places, totals = _unpacked(row["words"], np.uint64), _unpacked(row["places"], np.int32), _joined(row["by_bucket"])
+            (words, places), totals = _tokens(row), _joined(row["by_bucket"])
             at, context, word, pair = _pairs(words, places, slices)
             trained = np.repeat(_unpacked(row["trained"], np.bool_), _unpacked(row["lengths"], np.int32))
             count = np.bincount(pair, trained, len(at)).astype(np.int32)
@@ -294,11 +315,11 @@ def _dealt_pairs(known: DataFrame, slices: tuple, room: float) -> DataFrame:
                 used, after = np.unique(word[some], return_inverse=True)
                 yield pa.RecordBatch.from_pydict({
                     "slice": [int(at[some[0]])], "chunk": [row["chunk"]], "contexts": [_packed(words[seen])],
-                    "customers": [_packed(totals[seen])], "context": [_packed(before.astype(np.int32))],
+                    "customers": [_packed(totals[seen])], "context": [_ascending(before)],
                     "words": [_packed(words[used])], "base": [_packed(((totals[used] + SMOOTHING) / room).astype(np.float32))],
                     "word": [_packed(after.astype(np.int32))], "count": [_packed(count[some])]})
 
-    return known.select("chunk", "words", "places", "trained", "lengths", "by_bucket").mapInArrow(run, schema)
+    return known.select("chunk", "words", "counts", "places", "trained", "lengths", "by_bucket").mapInArrow(run, schema)
 
 
 #: How the arrays of a ``Seating`` are stored between its two rounds.
@@ -312,20 +333,26 @@ def _first_seating(pairs: DataFrame, slices: tuple) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at, rows in _by_key(batches, "slice"):
-            def column(values: str, places: str, dtype: type, rows: dict = rows) -> np.ndarray:
-                return np.concatenate([_unpacked(v, dtype)[_unpacked(p, np.int32)]
-                                       for v, p in zip(rows[values], rows[places], strict=True)])
-
-            context, word = column("contexts", "context", np.uint64), column("words", "word", np.uint64)
-            _, first, pair = np.unique(mixed(context) + word, return_index=True, return_inverse=True)
-            count = np.bincount(pair, np.concatenate([_unpacked(c, np.int32) for c in rows["count"]]), len(first))
-            customers, base = column("customers", "context", np.int64)[first], column("base", "word", np.float32)[first]
-            contexts, one, below = np.unique(context[first], return_index=True, return_inverse=True)
-            ending = context[first] % np.uint64(ENDINGS)
-            _, dishes, dish = np.unique(mixed(ending) ^ word[first], return_index=True, return_inverse=True)
-            endings, above = np.unique(ending[dishes], return_inverse=True)
-            own = Seating(below, dish, count, (count > 0).astype(float), contexts, customers[one], above,
-                          base[dishes].astype(float), np.zeros(len(dishes)), endings)
+            places = {"contexts": [_from_ascending(p) for p in rows["context"]],
+                      "words": [_unpacked(p, np.int32) for p in rows["word"]]}
+
+            def merged(values: str, facts: str, dtype: type, rows: dict = rows, places: dict = places) -> tuple:
+                """The chunks' distinct values, a fact about each, and the place of each pair's value."""
+                lists = [_unpacked(v, np.uint64) for v in rows[values]]
+                distinct, one, at = np.unique(np.concatenate(lists), return_index=True, return_inverse=True)
+                own = np.split(at, np.cumsum([len(v) for v in lists])[:-1])
+                return (distinct, np.concatenate([_unpacked(f, dtype) for f in rows[facts]])[one],
+                        np.concatenate([o[p] for o, p in zip(own, places[values], strict=True)]))
+
+            contexts, customers, context = merged("contexts", "customers", np.int64)
+            words, base, word = merged("words", "base", np.float32)
+            distinct, pair = np.unique(context * len(words) + word, return_inverse=True)
+            count = np.bincount(pair, np.concatenate([_unpacked(c, np.int32) for c in rows["count"]]), len(distinct))
+            below, word = np.divmod(distinct, len(words))
+            endings, ending = np.unique(contexts % np.uint64(ENDINGS), return_inverse=True)
+            dishes, dish = np.unique(ending[below] * len(words) + word, return_inverse=True)
+            own = Seating(below, dish, count, (count > 0).astype(float), contexts, customers, dishes // len(words),
+                          base[dishes % len(words)].astype(float), np.zeros(len(dishes)), endings)
             own.tables_above = (own.sent() > 0).astype(float)
             here = np.bincount(below, count, len(contexts))
             others = np.where(here > 0, own.customers / np.maximum(here, 1) - 1, 0)
@@ -335,10 +362,10 @@ def _first_seating(pairs: DataFrame, slices: tuple) -> DataFrame:
                 totals = own.totals()
                 own.sweep((totals[0] * others, totals[1] * alike, totals[2] * alike), own.rare(), random)
             names, order = own.restaurants()
-            lengths = [len(_unpacked(p, np.int32)) for p in rows["word"]]
+            by_chunk = np.split(pair, np.cumsum([len(p) for p in places["words"]])[:-1])
             yield pa.RecordBatch.from_pydict({
                 "slice": [at], "keys": [_packed(names)], "counts": [_packed(np.concatenate(own.totals())[order].astype(np.int64))],
-                "rare": [own.rare()], "chunks": [rows["chunk"]], "pairs": [[_packed(p.astype(np.int32)) for p in np.split(pair, np.cumsum(lengths)[:-1])]],
+                "rare": [own.rare()], "chunks": [rows["chunk"]], "pairs": [[_ascending(p) for p in by_chunk]],
                 **{name: [_packed(getattr(own, name).astype(dtype))] for name, dtype in _STORED.items()}})
 
     stored = ", ".join(f"{name} binary" for name in _STORED)
@@ -365,7 +392,7 @@ def _pair_scores(seated: DataFrame, rare: list[int]) -> DataFrame:
             log = np.log10(mean).astype(np.float32)
             for chunk, pairs in zip(row["chunks"], row["pairs"], strict=True):
                 yield pa.RecordBatch.from_pydict({"chunk": [chunk], "slice": [row["slice"]],
-                                                  "log": [_packed(log[_unpacked(pairs, np.int32)])]})
+                                                  "log": [_packed(log[_from_ascending(pairs)])]})
 
     return seated.drop("keys", "counts", "rare").mapInArrow(run, "chunk long, slice long, log binary")
 
@@ -373,7 +400,7 @@ def _pair_scores(seated: DataFrame, rare: list[int]) -> DataFrame:
 def _document_scores(scored: DataFrame, slices: tuple, room: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for batch in batches for r in batch.to_pylist()):
-            words, places, totals = _unpacked(row["words"], np.uint64), _unpacked(row["places"], np.int32), _joined(row["by_bucket"])
+            (words, places), totals = _tokens(row), _joined(row["by_bucket"])
             lengths = _unpacked(row["lengths"], np.int32)
             log = np.concatenate([_unpacked(s["log"], np.float32) for s in sorted(row["by_slice"], key=lambda s: s["slice"])])
             pair = _pairs(words, places, slices)[3]
@@ -385,7 +412,7 @@ def _document_scores(scored: DataFrame, slices: tuple, room: float) -> DataFrame
                 "base_score": np.bincount(doc, np.log10((totals + SMOOTHING) / room)[places], len(lengths)),
                 "score": np.bincount(doc, log[pair], len(lengths))})
 
-    return scored.select("words", "places", "by_bucket", "lengths", "ids", "trained", "by_slice").mapInArrow(
+    return scored.select("words", "counts", "places", "by_bucket", "lengths", "ids", "trained", "by_slice").mapInArrow(
         run, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
 
 
