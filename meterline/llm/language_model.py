@@ -299,9 +299,9 @@ def _pairs(words: np.ndarray, places: np.ndarray, slices: tuple) -> tuple[np.nda
     return at[order], context[order], word[order], place[pair]
 
 
-def _dealt_pairs(known: DataFrame, slices: tuple, room: float) -> DataFrame:
+def _dealt_pairs(known: DataFrame, slices: tuple) -> DataFrame:
     """Each chunk's distinct pairs of words, by slice."""
-    schema = ("slice long, chunk long, contexts binary, customers binary, context binary, words binary, base binary,"
+    schema = ("slice long, chunk long, contexts binary, customers binary, context binary, words binary, totals binary,"
               " word binary, count binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -316,7 +316,7 @@ def _dealt_pairs(known: DataFrame, slices: tuple, room: float) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "slice": [int(at[some[0]])], "chunk": [row["chunk"]], "contexts": [_packed(words[seen])],
                     "customers": [_packed(totals[seen])], "context": [_ascending(before)],
-                    "words": [_packed(words[used])], "base": [_packed(((totals[used] + SMOOTHING) / room).astype(np.float32))],
+                    "words": [_packed(words[used])], "totals": [_packed(totals[used])],
                     "word": [_packed(after.astype(np.int32))], "count": [_packed(count[some])]})
 
     return known.select("chunk", "words", "counts", "places", "trained", "lengths", "by_bucket").mapInArrow(run, schema)
@@ -327,7 +327,7 @@ _STORED = {"context": np.int32, "dish": np.int32, "count": np.int32, "tables": n
            "customers": np.int64, "ending": np.int32, "base": np.float32, "tables_above": np.int32, "endings": np.uint64}
 
 
-def _first_seating(pairs: DataFrame, slices: tuple) -> DataFrame:
+def _first_seating(pairs: DataFrame, slices: tuple, room: float) -> DataFrame:
     """One row a slice: its customers seated as if other slices looked alike, and its share of each restaurant."""
     parts = slices[1]
 
@@ -336,31 +336,31 @@ def _first_seating(pairs: DataFrame, slices: tuple) -> DataFrame:
             places = {"contexts": [_from_ascending(p) for p in rows["context"]],
                       "words": [_unpacked(p, np.int32) for p in rows["word"]]}
 
-            def merged(values: str, facts: str, dtype: type, rows: dict = rows, places: dict = places) -> tuple:
+            def merged(values: str, facts: str, rows: dict = rows, places: dict = places) -> tuple:
                 """The chunks' distinct values, a fact about each, and the place of each pair's value."""
                 lists = [_unpacked(v, np.uint64) for v in rows[values]]
                 distinct, one, at = np.unique(np.concatenate(lists), return_index=True, return_inverse=True)
                 own = np.split(at, np.cumsum([len(v) for v in lists])[:-1])
-                return (distinct, np.concatenate([_unpacked(f, dtype) for f in rows[facts]])[one],
+                return (distinct, np.concatenate([_unpacked(f, np.int64) for f in rows[facts]])[one],
                         np.concatenate([o[p] for o, p in zip(own, places[values], strict=True)]))
 
-            contexts, customers, context = merged("contexts", "customers", np.int64)
-            words, base, word = merged("words", "base", np.float32)
+            contexts, customers, context = merged("contexts", "customers")
+            words, totals, word = merged("words", "totals")
             distinct, pair = np.unique(context * len(words) + word, return_inverse=True)
             count = np.bincount(pair, np.concatenate([_unpacked(c, np.int32) for c in rows["count"]]), len(distinct))
             below, word = np.divmod(distinct, len(words))
             endings, ending = np.unique(contexts % np.uint64(ENDINGS), return_inverse=True)
             dishes, dish = np.unique(ending[below] * len(words) + word, return_inverse=True)
             own = Seating(below, dish, count, (count > 0).astype(float), contexts, customers, dishes // len(words),
-                          base[dishes % len(words)].astype(float), np.zeros(len(dishes)), endings)
+                          (totals[dishes % len(words)] + SMOOTHING) / room, np.zeros(len(dishes)), endings)
             own.tables_above = (own.sent() > 0).astype(float)
             here = np.bincount(below, count, len(contexts))
             others = np.where(here > 0, own.customers / np.maximum(here, 1) - 1, 0)
             alike = parts[endings.astype(np.int64)] - 1
             random = np.random.default_rng([0, at])
             for _ in range(FIRST_SWEEPS):
-                totals = own.totals()
-                own.sweep((totals[0] * others, totals[1] * alike, totals[2] * alike), own.rare(), random)
+                here = own.totals()
+                own.sweep((here[0] * others, here[1] * alike, here[2] * alike), own.rare(), random)
             names, order = own.restaurants()
             by_chunk = np.split(pair, np.cumsum([len(p) for p in places["words"]])[:-1])
             yield pa.RecordBatch.from_pydict({
@@ -438,7 +438,7 @@ def document_scores(spark: SparkSession, docs: DataFrame) -> DataFrame:
     room = trained + SMOOTHING * (distinct + 1)
     known = _with_totals(chunks, "chunk", totals)
 
-    seated = staged(spark, _first_seating(_dealt_pairs(known, slices, room), slices), "seated_slices")
+    seated = staged(spark, _first_seating(_dealt_pairs(known, slices), slices, room), "seated_slices")
     tables = _totals(seated.select(F.col("slice").alias("sender"), "keys", "counts"), buckets)
     rare = [n or 0 for n in seated.agg(*(F.sum(F.col("rare")[i]) for i in range(4))).first()]
     by_slice = _pair_scores(_with_totals(seated, "slice", tables), rare).groupBy("chunk").agg(F.collect_list(F.struct("slice", "log")).alias("by_slice"))
