@@ -1,14 +1,17 @@
 """Benchmark decontamination: find documents that hold a benchmark item, word for word or edited.
 
-1. Runs of five words of the benchmark set bits in a bitmap of fixed size, which every task gets.
-   Documents are read once; a run of words whose bit is set marks a passage, which is kept with as many
-   words on both sides as the longest item has.
+1. Runs of three words of the benchmark set bits in a bitmap of fixed size, which every task gets.
+   Documents are read once; two runs whose bits are set, no further apart than the longest item is long, mark a
+   passage, which is kept with as many words on both sides as that item has.
 2. Each distinct passage is paired with the items that share a run with it, however many documents hold the
    passage.  A run that many items share, such as a stock phrase, pairs a passage only with those items of which
-   it also has a rare word.  No match is lost: a passage as similar as asked lacks few of an item's words, so it
+   it also has a rare word.  That loses nothing: a passage as similar as asked lacks few of an item's words, so it
    has one of any few more than that.
 3. Each pair with enough words in common is aligned by the Smith-Waterman method over words.  The similarity is
    the best local score over the item's length.
+
+At a similarity of 0.8 or more, changed and dropped words alone always leave two such runs.  Inserted words cost
+less, so a copy with a word put in after every second word of the item could still be similar enough; it is not found.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 from meterline.llm.staging import map_batches, staged
 from meterline.llm.words import run_hashes, word_hashes
 
-SEED_WORDS = 5
+SEED_WORDS, LEAST_RUNS = 3, 2
 #: Bits of the bitmap (4 MB), whatever the size of the benchmark; false hits fall out in the join.
 FILTER_BITS = 1 << 25
 #: A run that more items share pairs them with a passage only together with a rare word.
@@ -83,7 +86,9 @@ def _passages(docs: DataFrame, bitmap: np.ndarray, reach: int) -> DataFrame:
                 runs = run_hashes(words, SEED_WORDS)
                 slot = runs & np.uint64(FILTER_BITS - 1)
                 hits = np.flatnonzero(held[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
-                for group in np.split(hits, np.flatnonzero(np.diff(hits) > reach) + 1) if len(hits) else ():
+                for group in np.split(hits, np.flatnonzero(np.diff(hits) > reach) + 1):
+                    if len(group) < LEAST_RUNS:
+                        continue
                     first = max(int(group[0]) - reach, 0)
                     out["doc_id"].append(doc_id)
                     out["first_word"].append(first)
@@ -125,7 +130,7 @@ def leaked_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
     """(doc_id, item_id, similarity, end_word): benchmark items that documents hold, edited or not.
 
     ``end_word`` is the number of document words up to the end of the best copy.  Case and punctuation do
-    not count.  Null texts count as empty; items of fewer than five words are too short to tell and match
+    not count.  Null texts count as empty; items of fewer than four words are too short to tell and match
     nothing.  Repeated rows give one result per pair of ids.  Empty tables give an empty result.
     """
     return _leaked(spark, docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), benchmark,
