@@ -140,11 +140,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int, ma
 
     ``component_id`` is the smallest id reachable over fingerprints that differ in at most ``max_bits``
     bits.  Documents without words share fingerprint zero and are linked like any others.  Rows with
-    equal ids are kept; an empty table gives an empty result.
+    equal ids are kept; rows without an id link nothing, and are in the group of rows with their fingerprint if
+    any of those has an id, else in none.  An empty table gives an empty result.
     """
     prints = staged(spark, fingerprints(docs, shingle_words, id_column, text_column), "fingerprints")
     distinct = staged(spark, prints.groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct_prints")
-    joined = components(spark, near_links(distinct, max_bits))
+    joined = components(spark, near_links(distinct.where("id is not null"), max_bits))
     first = (distinct.join(joined, distinct["id"] == joined["node"], "left")
              .select("fingerprint", F.coalesce("component", "id").alias("component_id")))
     return prints.join(first, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")

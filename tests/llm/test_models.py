@@ -42,6 +42,34 @@ def test_classifier_is_right_on_documents_without_labels(spark, graded):
     assert kept.columns == docs.columns and kept.count() == sum(r.keep for r in rows)
 
 
+def test_views_hand_over_only_sure_unlabelled_documents(spark, graded):
+    docs, labels = graded
+    known = labels.where("quality is not null and doc_id is not null").selectExpr("doc_id id").distinct()
+    model = cotraining.fit(spark, docs, labels, cotraining.Settings(rounds=0))
+    for most in (10_000, 30):
+        handed = cotraining._handed_over(spark, docs, known, model, 2 / 3, cotraining.Settings(handed_over=most))
+        for rows, given in handed:
+            assert len(rows) == len(given)
+            if most == 30:
+                assert (given.sum(), len(given)) == (20, 30)
+            else:
+                assert 280 < len(given) <= 303 and 180 < given.sum() < 210
+
+
+def test_exchange_does_no_harm(spark, mid_dir):
+    docs, labels = (spark.read.parquet(f"{mid_dir}/{t}.parquet") for t in ("documents", "labels"))
+    few = labels.where("doc_id % 5 = 0")
+    truth = {r.doc_id: r.quality == 1 and not r.toxic for r in labels.where("quality is not null and doc_id % 5 <> 0").collect()}
+
+    def right(rounds):
+        model = cotraining.fit(spark, docs, few, cotraining.Settings(rounds=rounds))
+        rows = cotraining.score(docs, model).where("doc_id % 5 <> 0").collect()
+        return np.mean([r.keep == truth[r.doc_id] for r in rows if r.doc_id in truth])
+
+    alone, together = right(0), right(2)
+    assert together >= alone - 0.005 and together > 0.8
+
+
 def test_classifier_without_labels_keeps_all(spark, graded):
     docs, labels = graded
     model = cotraining.fit(spark, docs, labels.limit(0))
@@ -175,6 +203,13 @@ def test_pipeline_keeps_clean_documents(spark, small_dir):
     assert pieces.groupBy("sequence_id").sum("length").agg({"sum(length)": "max"}).first()[0] <= 2048
 
 
+def test_near_copies_without_ids_all_stay(spark):
+    words = "seven quiet boats left the bay at dawn and none of them came back before the tide had turned".split() * 6
+    texts = [" ".join([*words[:i], "new", *words[i:]]) for i in range(0, 90, 3)]
+    docs = spark.createDataFrame([(None, t) for t in texts] + [(7, texts[0])], "doc_id long, text string")
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs, "").count() == len(texts) + 1
+
+
 def test_one_of_each_group_of_copies_stays(spark):
     text = "seven quiet boats left the bay at dawn and none of them came back before the tide had turned twice"
     rows = [(1, text), (1, text), (2, text), (3, "another text entirely about apples and pears in a bowl"), (None, None)]
