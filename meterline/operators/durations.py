@@ -27,6 +27,8 @@ WHERE typical_duration > 0 AND (round(trip_duration / typical_duration, 6) > 5 O
 #: Inputs of the duration model; a null counts as -1, which a tree can tell apart.
 MODEL_INPUTS = ("trip_distance", "pu_location_id", "do_location_id", "passenger_count", "RatecodeID", "VendorID")
 DEFAULT_SPLIT = dt.datetime(2016, 7, 1)
+#: Trips that one task learns from (about 75 bytes each).
+TASK_TRIPS = 200_000
 
 
 def typical_durations(trips: DataFrame) -> DataFrame:
@@ -70,6 +72,9 @@ def predicted_durations(clean: DataFrame, split: dt.datetime = DEFAULT_SPLIT, tr
     Gradient-boosted trees are fitted to the logarithm of the duration, so that a few trips of days do not pull the
     others along.  Trees take missing values as they are, and a prediction is always finite and at least zero.
     Without earlier trips every prediction is zero.
+
+    Each step of the fit goes over all earlier trips, so they are dealt to tasks by their number: one file of these
+    few columns can hold many millions.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor
@@ -82,10 +87,13 @@ def predicted_durations(clean: DataFrame, split: dt.datetime = DEFAULT_SPLIT, tr
     later = (F.col(q.PICKUP) >= ts_literal(split)).alias("later")
     path = os.path.join(run_folder(spark, "duration_model"), "trips")
     replace_table(trips.select("trip_id", "trip_duration", F.log1p("trip_duration").alias("target"), later, *inputs), path)
-    table = VectorAssembler(inputCols=names, outputCol="features").transform(spark.read.parquet(path))
+    table = spark.read.parquet(path)
     earlier, wanted = table.where(~F.col("later")), table.where("later")
-    if earlier.isEmpty():
+    known = earlier.count()
+    if not known:
         return wanted.select("trip_id", "trip_duration", F.lit(0.0).alias("predicted_duration"))
-    model = GBTRegressor(labelCol="target", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=1).fit(earlier)
+    features = VectorAssembler(inputCols=names, outputCol="features")
+    dealt = features.transform(earlier.repartition(known // TASK_TRIPS + 1, "trip_id"))
+    model = GBTRegressor(labelCol="target", maxIter=trees, maxDepth=depth, stepSize=0.3, seed=1).fit(dealt)
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_duration")
-    return model.transform(wanted).select("trip_id", "trip_duration", predicted)
+    return model.transform(features.transform(wanted)).select("trip_id", "trip_duration", predicted)

@@ -96,6 +96,20 @@ def test_predictions_see_no_later_trip_and_nothing_known_only_afterwards(spark,
     assert sum(abs(before[i] - actual[i]) for i in actual) <= 0.95 * sum(abs(mean - d) for d in actual.values())
 
 
+def test_no_task_learns_from_many_trips(spark, busy_days, monkeypatch):
+    from pyspark.ml.regression import GBTRegressor
+    fit, shares = GBTRegressor.fit, []
+
+    def counted(self, trips):
+        shares.extend(trips.select("target").rdd.glom().map(len).collect())
+        return fit(self, trips)
+
+    monkeypatch.setattr(GBTRegressor, "fit", counted)
+    monkeypatch.setattr(durations, "TASK_TRIPS", 50, raising=False)
+    durations.predicted_durations(cleaned(spark, busy_days), trees=1)
+    assert sum(shares) == 401 and max(shares) < 100
+
+
 def test_model_without_earlier_trips(spark):
     rows = [trip(1, T(2017, 1, 1), T(2017, 1, 1, 1), pu=None, distance=None)]
     assert [tuple(r) for r in durations.predicted_durations(cleaned(spark, rows)).collect()] == [(1, 60.0, 0.0)]
