@@ -28,6 +28,8 @@ ORC_OPTIONS = {
 }
 #: Bytes of text whose ids go to one file.
 FILE_BYTES = 128 << 20
+#: Pieces of text whose ids a worker remembers.  One task encodes a whole file's text, where rare words return late.
+REMEMBERED = 1_000_000
 #: One row per document; ``file_start`` counts the ids before it in its file.
 LAYOUT = "part int, doc_id long, file_start long, n_tokens int, ids array<int>"
 
@@ -43,19 +45,19 @@ def write_token_files(docs: DataFrame, path: str, end_id: int, vocabulary: str |
     order of their texts; an empty table leaves a readable table without rows.
     """
     vocabulary = vocabulary_path(vocabulary)
+    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        encoder, part, at = TextEncoder.of(vocabulary), TaskContext.get().partitionId(), 0
+        encoder, part, at = TextEncoder.of(vocabulary, REMEMBERED), TaskContext.get().partitionId(), 0
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 rows = batch.slice(first, 500)
-                ids = [np.append(np.frombuffer(encoder.encode(t.as_py()), "<i4"), np.int32(end_id))
-                       for t in rows.column(1)]
-                n = np.array([len(x) for x in ids], np.int64)
+                ids = [encoder.encode(t.as_py()) + end for t in rows.column(1)]
+                n = np.array([len(x) // 4 for x in ids], np.int64)
                 ends = np.cumsum(n)
                 lists = pa.ListArray.from_arrays(np.concatenate(([0], ends)).astype(np.int32),
-                                                 np.concatenate(ids).astype(np.int32))
+                                                 np.frombuffer(b"".join(ids), "<i4").astype(np.int32, copy=False))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(n), part, np.int32)), rows.column(0), pa.array(at + ends - n),
                      pa.array(n.astype(np.int32)), lists],

@@ -16,13 +16,13 @@ import re
 import numpy as np
 
 VOCABULARY = "byte_bpe_50k.json"
-#: Pieces remembered by a worker (about 200 bytes each).
+#: Pieces remembered by a worker (about 200 bytes each), unless it is opened with another number.
 REMEMBERED = 200_000
 _L = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
 _N = "0-9²³¹¼½¾"
 _OTHER_TEXT = re.compile(r"[^\t\n\r\x20-\x7e¡-¬®-ɏ]")
 _PIECES = re.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_L}]+| ?[{_N}]+| ?[^\s{_L}{_N}]+|\s+(?!\S)|\s+")
+    rf" ?[{_L}]+| ?[{_N}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s{_L}{_N}]+|\s+(?!\S)|\s+")
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -46,8 +46,9 @@ class _Pieces(dict):
     Full memory becomes the older half; what is asked for again returns from there, and the rest is forgotten.
     """
 
-    def __init__(self, model):
+    def __init__(self, model, most: int):
         super().__init__()
+        self.most = most
         self.older: dict[str, bytes] = {}
         self.tokenize = model.tokenize
         self.letters = _byte_letters()
@@ -55,9 +56,12 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = self.older.pop(piece, None)
         if ids is None:
-            letters = piece.encode().decode("latin-1").translate(self.letters)
-            ids = np.array([token.id for token in self.tokenize(letters)], "<u4").tobytes()
-        if len(self) >= REMEMBERED // 2:
+            if piece.isascii() and piece.isprintable():            # only the space has another letter
+                letters = piece.replace(" ", chr(self.letters[0x20]))
+            else:
+                letters = piece.encode().decode("latin-1").translate(self.letters)
+            ids = b"".join([token.id.to_bytes(4, "little") for token in self.tokenize(letters)])
+        if len(self) >= self.most // 2:
             self.older = dict(self)
             self.clear()
         if len(piece) <= 64:
@@ -66,21 +70,21 @@ class _Pieces(dict):
 
 
 class TextEncoder:
-    _open: dict[str, TextEncoder] = {}
+    _open: dict[tuple[str, int], TextEncoder] = {}
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces = _Pieces(self.tokenizer.model)
+        self.pieces = _Pieces(self.tokenizer.model, remembered)
 
     @classmethod
-    def of(cls, path: str) -> TextEncoder:
-        """The worker's encoder for ``path``, opened once."""
-        if path not in cls._open:
-            cls._open[path] = cls(path)
-        return cls._open[path]
+    def of(cls, path: str, remembered: int = REMEMBERED) -> TextEncoder:
+        """The worker's encoder for ``path`` that remembers so many pieces, opened once."""
+        if (path, remembered) not in cls._open:
+            cls._open[path, remembered] = cls(path, remembered)
+        return cls._open[path, remembered]
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` (null: none) as little-endian unsigned 32-bit integers."""
